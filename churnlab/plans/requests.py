@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlab.functions.columns import failing_fields
+from churnlab.functions.columns import computed_once, failing_fields
 from churnlab.functions.ordered import exact_quantile_values, join_on
 from churnlab.sources import payloads
 from churnlab.sources.tables import ACTIVE_CUSTOMERS, SCORE_REQUESTS, read_table
@@ -82,7 +82,7 @@ def json_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checked_records(requests: DataFrame) -> DataFrame:
     """Records with ``checked`` = struct(values, errors)."""
-    return records_of(requests).withColumn("checked", payloads.check_record(F.col("record")))
+    return computed_once(records_of(requests).withColumn("checked", payloads.check_record(F.col("record"))))
 
 
 def valid_features(requests: DataFrame) -> DataFrame:
