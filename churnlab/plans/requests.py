@@ -113,9 +113,9 @@ def validation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcomes(requests: DataFrame) -> DataFrame:
     """Per request: status, record count and invalid-element count."""
-    return requests.select(
-        "request_id", "client", "received_at", payloads.request_outcome(F.col("payload")).alias("_o")
-    ).select("request_id", "client", "received_at", "_o.status", "_o.n_records", "_o.n_invalid")
+    return payloads.with_outcome(requests).select(
+        "request_id", "client", "received_at", "status", "n_records", "n_invalid"
+    )
 
 
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
