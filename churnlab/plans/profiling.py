@@ -133,9 +133,13 @@ FROM churn_rows ORDER BY record_id LIMIT 5
 """
 
 
-def validate_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_labelled(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every record with whether it is a complete labelled record and which
-    fields fail."""
+    fields fail.  Complete and rejected records are also written to separate
+    outputs under ``out_dir`` (a new folder under the shared folder by default)."""
+    from churnlab.sources.tables import new_work_path
+
+    write_validated_labelled(spark, data_dir, out_dir or new_work_path(spark, "validated"))
     return profile.validate_labelled(churn_rows(spark, data_dir))
 
 
