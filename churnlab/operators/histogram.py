@@ -1,0 +1,93 @@
+"""Value histograms: counts per distinct (column, value).
+
+One map-side combined aggregation answers many per-column statistics at once:
+counts, gaps, range, mean, population deviation, exact median, mode and the
+sorted category list.  When the histogram is small (checked by fetching at most
+``LOCAL_HISTOGRAM_ROWS + 1`` rows) the statistics are finished on the driver
+from it; callers fall back to distributed aggregations otherwise.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from churnlab.functions.columns import present
+from churnlab.functions.ordered import LOCAL_HISTOGRAM_ROWS, _interpolated
+
+
+@dataclass(frozen=True)
+class Histogram:
+    """Counts of each numeric and text value per column (None = missing)."""
+
+    numeric: dict[str, dict[float | None, int]]
+    text: dict[str, dict[str | None, int]]
+
+    def rows(self) -> int:
+        return sum(sum(v.values()) for v in self.numeric.values()) or sum(sum(v.values()) for v in self.text.values())
+
+
+def value_histogram(df: DataFrame, numeric: Sequence[str], text: Sequence[str], doubles: Sequence[str] = (),
+                    local_rows: int = LOCAL_HISTOGRAM_ROWS) -> Histogram | None:
+    """The histogram of ``df``'s columns (NaN counted as missing in ``doubles``),
+    or None when it has more than ``local_rows`` distinct entries."""
+    dbl = set(doubles)
+    cells = [F.struct(F.lit(c).alias("column"), present(c, c in dbl).cast("double").alias("num"),
+                      F.lit(None).cast("string").alias("text")) for c in numeric]
+    cells += [F.struct(F.lit(c).alias("column"), F.lit(None).cast("double").alias("num"),
+                       F.col(c).cast("string").alias("text")) for c in text]
+    hist = df.select(F.inline(F.array(*cells))).groupBy("column", "num", "text").agg(F.count(F.lit(1)).alias("n"))
+    got = hist.limit(local_rows + 1).collect()
+    if len(got) > local_rows:
+        return None
+    num = {c: {} for c in numeric}
+    txt = {c: {} for c in text}
+    for r in got:
+        if r["column"] in num:
+            num[r["column"]][r["num"]] = r["n"]
+        else:
+            txt[r["column"]][r["text"]] = r["n"]
+    return Histogram(num, txt)
+
+
+def present_counts(counts: dict) -> list[tuple]:
+    return sorted((v, n) for v, n in counts.items() if v is not None)
+
+
+def median_of(counts: dict) -> float | None:
+    values = present_counts(counts)
+    return _interpolated(values, 0.5)[0] if values else None
+
+
+def summary_of(counts: dict) -> dict:
+    """n_present, n_missing, min, max, mean, stddev_pop and median of one column."""
+    values = present_counts(counts)
+    n = sum(c for _, c in values)
+    out = {"n_present": n, "n_missing": counts.get(None, 0), "min": None, "max": None,
+           "mean": None, "stddev_pop": None, "median": None}
+    if n:
+        mean = math.fsum(v * c for v, c in values) / n
+        var = math.fsum(c * (v - mean) ** 2 for v, c in values) / n
+        out.update(min=values[0][0], max=values[-1][0], mean=mean, stddev_pop=math.sqrt(var),
+                   median=_interpolated(values, 0.5)[0])
+    return out
+
+
+def mode_of(counts: dict) -> tuple[str, int] | None:
+    """Most frequent present value; the smallest in byte order wins a tie."""
+    best = None
+    for v, n in counts.items():
+        if v is None:
+            continue
+        key = (-n, v.encode("utf-8"))
+        if best is None or key < best[0]:
+            best = (key, v, n)
+    return None if best is None else (best[1], best[2])
+
+
+def sorted_categories(counts: dict) -> list[str]:
+    return sorted((v for v in counts if v is not None), key=lambda s: s.encode("utf-8"))

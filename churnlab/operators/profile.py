@@ -70,9 +70,31 @@ def category_counts(df: DataFrame, spec: FeatureSpec = CHURN) -> DataFrame:
     )
 
 
+PROFILE_SCHEMA = ("column string, n_present bigint, n_missing bigint, min double, max double, mean double, "
+                  "stddev_pop double, median double")
+
+
 def numeric_profile(df: DataFrame, spec: FeatureSpec = CHURN) -> DataFrame:
     """Counts, gaps, range, mean, population deviation and exact median of each
-    numeric feature; NaN counts as missing."""
+    numeric feature; NaN counts as missing.
+
+    One histogram job when the distinct values are few (statistics finished on
+    the driver from the counts); distributed aggregations otherwise.
+    """
+    from churnlab.operators.histogram import summary_of, value_histogram
+
+    hist = value_histogram(df, spec.numeric, (), spec.doubles)
+    if hist is not None:
+        rows = []
+        for c in spec.numeric:
+            s = summary_of(hist.numeric[c])
+            rows.append((c, s["n_present"], s["n_missing"], s["min"], s["max"], s["mean"], s["stddev_pop"], s["median"]))
+        return df.sparkSession.createDataFrame(rows, PROFILE_SCHEMA)
+    return distributed_numeric_profile(df, spec)
+
+
+def distributed_numeric_profile(df: DataFrame, spec: FeatureSpec = CHURN) -> DataFrame:
+    """numeric_profile for tables with many distinct values."""
     long = melt(
         df, spec.numeric, "double",
         value_of=lambda n: present(n, n in spec.doubles),

@@ -191,7 +191,7 @@ def whole_table_logreg(spark: SparkSession, data_dir: str) -> tuple[PipelineMode
     if "whole" not in ws.models:
         filled = labelled_filled(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            stats = features.fit_feature_stats(filled)
+            stats = features.filled_table_stats(filled, ws.fills)
             counts = split.class_counts(filled)
             model = train.fit_model(filled, train.TrainConfig(), stats, counts)
         finally:

@@ -89,8 +89,8 @@ SELECT churn, CAST(q AS BIGINT) AS n, CAST(n_train AS BIGINT) AS n_train, n_trai
 
 def feature_stats(spark: SparkSession, data_dir: str):
     """(gap-free table, preprocessing statistics fitted on all of it)."""
-    filled, _ = imputed_table(spark, data_dir)
-    return filled, features.fit_feature_stats(filled)
+    filled, fills = imputed_table(spark, data_dir)
+    return filled, features.filled_table_stats(filled, fills)
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,8 +47,10 @@ def _without_cr(line: Column) -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    """Fields of a line, split outside quotes, with enclosing quotes removed."""
-    return F.transform(F.split(text, FIELD_SPLIT, -1), lambda f: F.regexp_replace(f, r'^"(.*)"$', "$1"))
+    """Fields of a line, split outside quotes, with enclosing quotes removed.
+    Lines without a quote take a plain comma split."""
+    quoted = F.transform(F.split(text, FIELD_SPLIT, -1), lambda f: F.regexp_replace(f, r'^"(.*)"$', "$1"))
+    return F.when(F.instr(text, '"') > 0, quoted).otherwise(F.split(text, ",", -1))
 
 
 def is_null_field(f: Column) -> Column:
