@@ -29,13 +29,18 @@ def join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "
     return l.join(r, cond, how).select("_l.*", *rest)
 
 
-def _bucket_count(df: DataFrame, group_cols: Sequence[str], keys_per_bucket: int) -> int:
+# Bucket boundaries are broadcast only for at most this many groups.
+MAX_BROADCAST_GROUPS = 10_000
+
+
+def _bucket_count(df: DataFrame, group_cols: Sequence[str], keys_per_bucket: int) -> tuple[int, int]:
+    """(buckets per group, number of groups) from one aggregation."""
     if group_cols:
-        largest = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0]
+        row = df.groupBy(*group_cols).count().agg(F.max("count"), F.count(F.lit(1))).first()
+        largest, groups = row[0] or 0, row[1] or 0
     else:
-        largest = df.count()
-    largest = largest or 0
-    return max(1, min(MAX_BUCKETS, math.ceil(largest / keys_per_bucket)))
+        largest, groups = df.count(), 1
+    return max(1, min(MAX_BUCKETS, math.ceil(largest / keys_per_bucket))), groups
 
 
 def with_totals_before(
@@ -54,7 +59,7 @@ def with_totals_before(
     group_cols = list(group_cols)
     keyed = df if group_cols else df.withColumn("_g", F.lit(0))
     gcols = group_cols or ["_g"]
-    buckets = _bucket_count(df, group_cols, keys_per_bucket)
+    buckets, groups = _bucket_count(df, group_cols, keys_per_bucket)
 
     if buckets == 1:
         ranged = keyed.withColumn("_bucket", F.lit(0))
@@ -63,8 +68,10 @@ def with_totals_before(
         bounds = keyed.groupBy(*gcols).agg(
             F.percentile_approx(order_col, qs, max(10_000, buckets * 20)).alias("_bounds")
         )
-        # One row of at most MAX_BUCKETS values per group.
-        ranged = join_on(keyed, F.broadcast(bounds), gcols).withColumn(
+        # One row of at most MAX_BUCKETS values per group: broadcast when the
+        # groups are checked to be few, else a shuffle join.
+        side = F.broadcast(bounds) if groups <= MAX_BROADCAST_GROUPS else bounds
+        ranged = join_on(keyed, side, gcols).withColumn(
             "_bucket",
             F.size(F.filter("_bounds", lambda b: b < F.col(order_col))),
         ).drop("_bounds")

@@ -205,3 +205,11 @@ def assemble_features(df: DataFrame, stats: FeatureStats, spec: FeatureSpec = CH
     """Model input vector of each row as an array of doubles."""
     out = preprocessing_model(stats, spec).transform(df)
     return out.select(*keep, vector_to_array("features").alias("features"))
+
+
+def align_features(df: DataFrame, id_col: str, spec: FeatureSpec = CHURN,
+                   with_label: bool = False) -> DataFrame:
+    """The id and the features in model order (numerics, then categoricals),
+    dropping every other column; the label follows when asked for."""
+    cols = [id_col, *spec.features] + ([spec.label] if with_label else [])
+    return df.select(*cols)

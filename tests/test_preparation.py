@@ -110,3 +110,19 @@ def test_histogram_and_distributed_statistics_agree(spark, monkeypatch):
     assert direct.categories == via_counts.categories
     assert direct.means["x"] == pytest.approx(via_counts.means["x"], rel=1e-12)
     assert direct.stds["x"] == pytest.approx(via_counts.stds["x"], rel=1e-12)
+
+
+def test_align_features_keeps_model_order(spark):
+    from churnlab.spec import CHURN
+
+    cols = ["extra", "churn", "customer_id"] + list(reversed(CHURN.table_order))
+    df = spark.createDataFrame([tuple(range(len(cols)))], ", ".join(f"{c} long" for c in cols))
+    assert features.align_features(df, "customer_id").columns == ["customer_id", *CHURN.features]
+    assert features.align_features(df, "customer_id", with_label=True).columns[-1] == "churn"
+
+
+def test_probability_map(spark):
+    from churnlab.operators.score import probability_map
+
+    df = spark.createDataFrame([(0.12345,)], "prob_1 double")
+    assert df.select(probability_map().alias("m")).first()["m"] == {"0": 0.8766, "1": 0.1235}
