@@ -125,21 +125,24 @@ RUN_RESULT_SCHEMA = (
 
 def train_and_log(spark: SparkSession, data_dir: str, model_type: str | None = "logreg",
                   hyperparameters: str | dict | None = "{}", test_size: float = TEST_SIZE,
-                  seed: int = SEED) -> dict:
+                  seed: int = SEED, prepared: Prepared | None = None) -> dict:
     """Train one configuration, evaluate it on the held-out side, save the model
     and append the run.  Rejections (empty input, unknown type or override)
-    happen before anything is written."""
+    happen before anything is written.  ``prepared`` lets several fits share
+    one persisted, split training table."""
     hp_text = hyperparameters if isinstance(hyperparameters, str) else json.dumps(hyperparameters or {})
     config = train.parse_config(model_type, hyperparameters)
     ws = workspace(spark, data_dir)
-    prepared = prepare(spark, data_dir, test_size, seed)
-    assigned = prepared.assigned.persist(StorageLevel.MEMORY_AND_DISK)
+    shared = prepared is not None
+    prepared = prepared or prepare(spark, data_dir, test_size, seed)
+    assigned = prepared.assigned if shared else prepared.assigned.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train_rows = assigned.where(F.col("split") == "train")
         model = train.fit_model(train_rows, config, prepared.stats, prepared.sizes.train)
         result = evaluate(model, assigned.where(F.col("split") == "test"))
     finally:
-        assigned.unpersist()
+        if not shared:
+            assigned.unpersist()
     result.update(n_train_rows=prepared.sizes.n_train, n_test_rows=prepared.sizes.n_test)
     seq, path = publish_run(spark, model, ws.models_dir, ws.log_path, config.model_type, hp_text, result)
     ws.models[seq] = model
@@ -362,6 +365,23 @@ def train_from_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = check_train_requests(read_table(spark, data_dir, TRAIN_REQUESTS))
     configs = checked.orderBy("submitted_at", "config_id").collect()
     out = []
+    shared = None
+    if any(c["status"] == "valid" for c in configs):
+        shared = prepare(spark, data_dir)
+        shared.assigned = shared.assigned.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _train_each(spark, data_dir, configs, out, shared)
+    finally:
+        if shared is not None:
+            shared.assigned.unpersist()
+    return spark.createDataFrame(
+        out,
+        "config_id bigint, status string, run_seq bigint, model_type string, hyperparameters string, "
+        "accuracy double, f1 double, roc_auc double, n_train_rows bigint, n_test_rows bigint",
+    )
+
+
+def _train_each(spark: SparkSession, data_dir: str, configs: list, out: list, shared: Prepared | None) -> None:
     for c in configs:
         if c["status"] != "valid":
             out.append((c["config_id"], c["status"]) + (None,) * 8)
@@ -370,14 +390,9 @@ def train_from_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         hp_obj = body.get("hyperparameters", {})
         hp_text = json.dumps(hp_obj) if "hyperparameters" in body else "{}"
         try:
-            r = train_and_log(spark, data_dir, body.get("model_type", "logreg"), hp_obj)
+            r = train_and_log(spark, data_dir, body.get("model_type", "logreg"), hp_obj, prepared=shared)
         except ChurnError as e:
             out.append((c["config_id"], e.code) + (None,) * 8)
             continue
         out.append((c["config_id"], "trained", r["run_seq"], r["model_type"], hp_text, r["accuracy"], r["f1"],
                     r["roc_auc"], r["n_train_rows"], r["n_test_rows"]))
-    return spark.createDataFrame(
-        out,
-        "config_id bigint, status string, run_seq bigint, model_type string, hyperparameters string, "
-        "accuracy double, f1 double, roc_auc double, n_train_rows bigint, n_test_rows bigint",
-    )
