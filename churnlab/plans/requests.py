@@ -82,7 +82,7 @@ def json_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checked_records(requests: DataFrame) -> DataFrame:
     """Records with ``checked`` = struct(values, errors)."""
-    return computed_once(records_of(requests).withColumn("checked", payloads.check_record(F.col("record"))))
+    return computed_once(payloads.with_checked(records_of(requests)))
 
 
 def valid_features(requests: DataFrame) -> DataFrame:
