@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from churnlab.streaming.scoring import PREDICTION_SCHEMA, PREDICTIONS, dedupe, with_outcome
+from churnlab.sources.payloads import with_row_outcome
+from churnlab.streaming.scoring import PREDICTION_SCHEMA, PREDICTIONS, dedupe
 
 LATEST_ORDER = ("received_at", "request_id", "position")
 LATEST_FIELDS = ("request_id", "received_at", "prediction", "prob_1", "position")
@@ -60,7 +61,7 @@ def current_scores(spark: SparkSession, table: str) -> DataFrame:
 def start_outcome_counts(requests: DataFrame, table: str, checkpoint: str, available_now: bool = True,
                          watermark: str | None = None) -> StreamingQuery:
     """Running counts of distinct requests and their records per (client, status)."""
-    counts = with_outcome(dedupe(requests, watermark)).groupBy("client", "status").agg(
+    counts = with_row_outcome(dedupe(requests, watermark)).groupBy("client", "status").agg(
         F.count(F.lit(1)).alias("n_requests"), F.sum("n_records").cast("bigint").alias("n_records")
     )
 

@@ -94,3 +94,11 @@ def test_records_keep_position_and_integer_customer_ids(hand_made):
     assert recs[(16, 0)]["cid"] is None
     assert (2, 1) in recs and (18, 1) in recs and (18, 0) not in recs
     assert not any(k[0] in (17, 19, 20, 21, 22) for k in recs)
+
+
+def test_row_outcome_equals_batch_outcome(hand_made):
+    from churnlab.sources import payloads
+
+    batch = {r["request_id"]: (r["status"], r["n_records"], r["n_invalid"]) for r in payloads.with_outcome(hand_made).collect()}
+    rows = {r["request_id"]: (r["status"], r["n_records"], r["n_invalid"]) for r in payloads.with_row_outcome(hand_made).collect()}
+    assert batch == rows
