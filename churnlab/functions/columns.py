@@ -50,3 +50,18 @@ def computed_once(df):
     columns is not pushed below (and re-evaluated inside) the expressions that
     compute them.  Used after expensive per-row parsing."""
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
+def spread_if_narrow(df, source=None):
+    """Round-robin ``df`` over the default parallelism when its source (``df``
+    itself unless given) was read in fewer partitions than that.
+
+    Per-row parsing is CPU-bound; a small input file would otherwise be parsed
+    by a single task.  Large inputs already arrive in many partitions and pass
+    through unchanged, so no extra shuffle is added at scale.
+    """
+    src = df if source is None else source
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if src.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -18,7 +18,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlab.functions.columns import failing_fields, round4
+from churnlab.functions.columns import failing_fields, round4, spread_if_narrow
 from churnlab.operators import features, impute, metrics, score, split, train
 from churnlab.plans.profiling import churn_rows
 from churnlab.sources.model_store import load_current_model, publish_run
@@ -81,7 +81,8 @@ class Prepared:
 
 def labelled_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = workspace(spark, data_dir)
-    labelled = impute.labelled_rows(churn_rows(spark, data_dir))
+    # Fits iterate over these rows many times: spread a narrow input over all cores.
+    labelled = impute.labelled_rows(spread_if_narrow(churn_rows(spark, data_dir)))
     if ws.fills is None:
         if labelled.isEmpty():
             raise ChurnError(EMPTY_DATASET, "no labelled rows to train on")

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlab.functions.columns import computed_once, failing_fields
+from churnlab.functions.columns import computed_once, failing_fields, spread_if_narrow
 from churnlab.functions.ordered import exact_quantile_values, join_on
 from churnlab.sources import payloads
 from churnlab.sources.tables import ACTIVE_CUSTOMERS, SCORE_REQUESTS, read_table
@@ -20,7 +20,8 @@ def dedupe_requests(requests: DataFrame) -> DataFrame:
 
 
 def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dedupe_requests(read_table(spark, data_dir, SCORE_REQUESTS))
+    raw = read_table(spark, data_dir, SCORE_REQUESTS)
+    return spread_if_narrow(dedupe_requests(raw), source=raw)
 
 
 def dedupe_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
