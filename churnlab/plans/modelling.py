@@ -124,9 +124,16 @@ RUN_RESULT_SCHEMA = (
 )
 
 
+def fresh_log(spark: SparkSession, data_dir: str) -> str:
+    """A new writable run log holding the stored runs."""
+    path = os.path.join(new_work_path(spark, "runs"), "runs")
+    initialise_run_log(read_run_log(spark, table_path(data_dir, TRAINING_RUNS)), path)
+    return path
+
+
 def train_and_log(spark: SparkSession, data_dir: str, model_type: str | None = "logreg",
                   hyperparameters: str | dict | None = "{}", test_size: float = TEST_SIZE,
-                  seed: int = SEED, prepared: Prepared | None = None) -> dict:
+                  seed: int = SEED, prepared: Prepared | None = None, log_path: str | None = None) -> dict:
     """Train one configuration, evaluate it on the held-out side, save the model
     and append the run.  Rejections (empty input, unknown type or override)
     happen before anything is written.  ``prepared`` lets several fits share
@@ -145,9 +152,10 @@ def train_and_log(spark: SparkSession, data_dir: str, model_type: str | None = "
         if not shared:
             assigned.unpersist()
     result.update(n_train_rows=prepared.sizes.n_train, n_test_rows=prepared.sizes.n_test)
-    seq, path = publish_run(spark, model, ws.models_dir, ws.log_path, config.model_type, hp_text, result)
-    ws.models[seq] = model
-    ws.published[(config.model_type, json.dumps(config.hyperparameters, sort_keys=True), test_size, seed)] = seq
+    seq, path = publish_run(spark, model, ws.models_dir, log_path or ws.log_path, config.model_type, hp_text, result)
+    if log_path is None:
+        ws.models[seq] = model
+        ws.published[(config.model_type, json.dumps(config.hyperparameters, sort_keys=True), test_size, seed)] = seq
     return {"run_seq": seq, "model_type": config.model_type, "hyperparameters": hp_text, **result,
             "model_path": path}
 
@@ -161,9 +169,12 @@ def _run_row(spark: SparkSession, r: dict) -> DataFrame:
 
 
 def train_churn_model(spark: SparkSession, data_dir: str, model_type: str = "logreg",
-                      hyperparameters: str = "{}") -> DataFrame:
-    """Train, evaluate, save and log one configuration; returns the logged run."""
-    return _run_row(spark, train_and_log(spark, data_dir, model_type, hyperparameters))
+                      hyperparameters: str = "{}", log_path: str | None = None) -> DataFrame:
+    """Train, evaluate, save and log one configuration; returns the logged run.
+    The run is appended to ``log_path``, by default a new log holding the
+    stored runs, so its run_seq follows the stored log."""
+    log = log_path or fresh_log(spark, data_dir)
+    return _run_row(spark, train_and_log(spark, data_dir, model_type, hyperparameters, log_path=log))
 
 
 def current_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, int]:
@@ -355,7 +366,7 @@ def validate_train_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_train_requests(read_table(spark, data_dir, TRAIN_REQUESTS)).select("config_id", "status", "model_type")
 
 
-def train_from_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_from_requests(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """Train each valid submitted configuration in submission order, logging
     successful runs; failures report their code and log nothing.
 
@@ -370,8 +381,9 @@ def train_from_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     if any(c["status"] == "valid" for c in configs):
         shared = prepare(spark, data_dir)
         shared.assigned = shared.assigned.persist(StorageLevel.MEMORY_AND_DISK)
+    log = log_path or fresh_log(spark, data_dir)
     try:
-        _train_each(spark, data_dir, configs, out, shared)
+        _train_each(spark, data_dir, configs, out, shared, log)
     finally:
         if shared is not None:
             shared.assigned.unpersist()
@@ -382,7 +394,8 @@ def train_from_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _train_each(spark: SparkSession, data_dir: str, configs: list, out: list, shared: Prepared | None) -> None:
+def _train_each(spark: SparkSession, data_dir: str, configs: list, out: list, shared: Prepared | None,
+                log_path: str) -> None:
     for c in configs:
         if c["status"] != "valid":
             out.append((c["config_id"], c["status"]) + (None,) * 8)
@@ -391,7 +404,8 @@ def _train_each(spark: SparkSession, data_dir: str, configs: list, out: list, sh
         hp_obj = body.get("hyperparameters", {})
         hp_text = json.dumps(hp_obj) if "hyperparameters" in body else "{}"
         try:
-            r = train_and_log(spark, data_dir, body.get("model_type", "logreg"), hp_obj, prepared=shared)
+            r = train_and_log(spark, data_dir, body.get("model_type", "logreg"), hp_obj, prepared=shared,
+                              log_path=log_path)
         except ChurnError as e:
             out.append((c["config_id"], e.code) + (None,) * 8)
             continue

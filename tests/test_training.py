@@ -110,3 +110,12 @@ def test_forest_is_repeatable_and_useful(spark, small):
     b = modelling.train_random_forest(spark, small, n_estimators=20, max_depth=8).first()
     assert a == b
     assert a["roc_auc"] > 0.70
+
+
+def test_logged_run_follows_the_stored_log(spark, small):
+    stored = read_run_log(spark, os.path.join(small, "training_runs.parquet")).agg(F.max("run_seq")).first()[0]
+    modelling.current_model(spark, small)  # another job may already have published a run
+    first = modelling.train_churn_model(spark, small).first()
+    second = modelling.train_churn_model(spark, small).first()
+    assert first["run_seq"] == second["run_seq"] == stored + 1
+    assert first["roc_auc"] == second["roc_auc"]
