@@ -39,3 +39,17 @@ def csv_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inferred type of each CSV column, with counts of non-numeric values."""
     return csv_lines.infer_schema(read_table(spark, data_dir, CHURN_CSV))
+
+
+def ingest_csv_files(spark: SparkSession, files_path: str, out_dir: str) -> DataFrame:
+    """``ingest_training_csv`` for export files on storage: the files are read
+    as numbered lines, then typed and quarantined the same way."""
+    from churnlab.sources.csv_files import read_lines
+
+    lines = csv_lines.classify_lines(read_lines(spark, files_path)).persist()
+    try:
+        csv_lines.typed_rows(lines).write.mode("errorifexists").parquet(os.path.join(out_dir, "rows"))
+        csv_lines.quarantine(lines).write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine"))
+    finally:
+        lines.unpersist()
+    return spark.read.parquet(os.path.join(out_dir, "rows"))
