@@ -41,6 +41,7 @@ class Workspace:
     stats: dict = field(default_factory=dict)
     models: dict = field(default_factory=dict)
     published: dict = field(default_factory=dict)
+    whole_table: tuple | None = None
 
 
 _WORKSPACES: dict[tuple, Workspace] = {}
@@ -181,7 +182,7 @@ def current_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, in
     """The workspace's current model, training the default configuration first
     when no run of this application has published one."""
     ws = workspace(spark, data_dir)
-    if not ws.models:
+    if not ws.published:
         train_and_log(spark, data_dir)
     model, row = load_current_model(spark, ws.log_path)
     return model, row["run_seq"]
@@ -203,7 +204,7 @@ def whole_table_logreg(spark: SparkSession, data_dir: str) -> tuple[PipelineMode
     """Default logistic regression fitted on every gap-filled labelled row,
     with scaling and categories from the same rows."""
     ws = workspace(spark, data_dir)
-    if "whole" not in ws.models:
+    if ws.whole_table is None:
         filled = labelled_filled(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             stats = features.filled_table_stats(filled, ws.fills)
@@ -211,8 +212,8 @@ def whole_table_logreg(spark: SparkSession, data_dir: str) -> tuple[PipelineMode
             model = train.fit_model(filled, train.TrainConfig(), stats, counts)
         finally:
             filled.unpersist()
-        ws.models["whole"] = (model, stats)
-    return ws.models["whole"]
+        ws.whole_table = (model, stats)
+    return ws.whole_table
 
 
 def train_logreg(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,3 +119,11 @@ def test_logged_run_follows_the_stored_log(spark, small):
     second = modelling.train_churn_model(spark, small).first()
     assert first["run_seq"] == second["run_seq"] == stored + 1
     assert first["roc_auc"] == second["roc_auc"]
+
+
+def test_scoring_after_other_fits_uses_a_published_model(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    modelling._WORKSPACES.clear()
+    modelling.train_logreg(spark, folder)
+    modelling.train_churn_model(spark, folder)
+    assert modelling.score_active_customers(spark, folder).count() > 0
