@@ -22,7 +22,7 @@ from churnlab.functions.columns import failing_fields, round4, spread_if_narrow
 from churnlab.operators import features, impute, metrics, score, split, train
 from churnlab.plans.profiling import churn_rows
 from churnlab.sources.model_store import load_current_model, publish_run
-from churnlab.sources.run_log import initialise_run_log, read_run_log
+from churnlab.sources.run_log import append_run, initialise_run_log, read_run_log
 from churnlab.sources.tables import ACTIVE_CUSTOMERS, TRAINING_RUNS, TRAIN_REQUESTS, new_work_path, read_table, table_path
 from churnlab.spec import CHURN, DATA_ERROR, EMPTY_DATASET, ChurnError
 
@@ -154,9 +154,12 @@ def train_and_log(spark: SparkSession, data_dir: str, model_type: str | None = "
             assigned.unpersist()
     result.update(n_train_rows=prepared.sizes.n_train, n_test_rows=prepared.sizes.n_test)
     seq, path = publish_run(spark, model, ws.models_dir, log_path or ws.log_path, config.model_type, hp_text, result)
-    if log_path is None:
-        ws.models[seq] = model
-        ws.published[(config.model_type, json.dumps(config.hyperparameters, sort_keys=True), test_size, seed)] = seq
+    ws_seq = seq
+    if log_path is not None and log_path != ws.log_path:
+        # The newest run is the current model for the application's later jobs too.
+        ws_seq = append_run(spark, ws.log_path, config.model_type, hp_text, result, path)
+    ws.models[ws_seq] = model
+    ws.published[(config.model_type, json.dumps(config.hyperparameters, sort_keys=True), test_size, seed)] = ws_seq
     return {"run_seq": seq, "model_type": config.model_type, "hyperparameters": hp_text, **result,
             "model_path": path}
 
