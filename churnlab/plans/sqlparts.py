@@ -1,4 +1,4 @@
-"""Pieces of reference SQL shared by several jobs (DuckDB dialect)."""
+"""Pieces of the expected-result SQL shared by several jobs (DuckDB dialect)."""
 
 from churnlab.spec import CHURN
 

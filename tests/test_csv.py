@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from churnlab.sources import csv_lines as C
-from tests import csv_reference as R
+from tests import csv_rules as R
 from tests.conftest import data_root
 
 HEADER = "monthly_fee,usage_hours,support_requests,account_age_months,failed_payments,region,device_type,payment_method,autopay_enabled,churn"

@@ -1,4 +1,4 @@
-"""Each job with a reference SQL statement returns the same rows as DuckDB
+"""Each job with an expected-result SQL statement returns the same rows as DuckDB
 running that statement over the same tables."""
 
 import pytest
@@ -22,7 +22,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
-def test_matches_reference_sql(spark, module, name, folder):
+def test_matches_expected_sql(spark, module, name, folder):
     import os
 
     from tests.conftest import data_root
