@@ -24,7 +24,7 @@ from churnlab.plans.profiling import churn_rows
 from churnlab.sources.model_store import load_current_model, publish_run
 from churnlab.sources.run_log import append_run, initialise_run_log, read_run_log
 from churnlab.sources.tables import ACTIVE_CUSTOMERS, TRAINING_RUNS, TRAIN_REQUESTS, new_work_path, read_table, table_path
-from churnlab.spec import CHURN, DATA_ERROR, EMPTY_DATASET, ChurnError
+from churnlab.spec import CHURN, EMPTY_DATASET, ChurnError
 
 TEST_SIZE = 0.2
 SEED = 42

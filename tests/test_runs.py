@@ -1,6 +1,5 @@
 """Run log reads, appends and queries on a small log built here."""
 
-import json
 import os
 import tempfile
 
