@@ -126,3 +126,21 @@ def test_probability_map(spark):
 
     df = spark.createDataFrame([(0.12345,)], "prob_1 double")
     assert df.select(probability_map().alias("m")).first()["m"] == {"0": 0.8766, "1": 0.1235}
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=200, deadline=None)
+@given(counts=st.dictionaries(st.integers(0, 5), st.integers(1, 5000), min_size=1, max_size=4),
+       test_size=st.floats(0.05, 0.95))
+def test_split_sizes_are_exact_and_proportional(counts, test_size):
+    import math
+
+    s = split.split_sizes(counts, test_size)
+    n = sum(counts.values())
+    assert s.n_test == math.ceil(test_size * n) and s.n_train == n - s.n_test
+    for c, k in counts.items():
+        assert 0 <= s.train[c] <= k
+        assert abs(s.train[c] - k * s.n_train / n) < 1

@@ -127,3 +127,30 @@ def test_scoring_after_other_fits_uses_a_published_model(spark):
     modelling.train_logreg(spark, folder)
     modelling.train_churn_model(spark, folder)
     assert modelling.score_active_customers(spark, folder).count() > 0
+
+
+def test_submitted_configurations_train_in_order(spark, tmp_path):
+    import shutil
+
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    for name in ("churn_rows", "training_runs"):
+        shutil.copy(os.path.join(data_root(), "sf0.001", f"{name}.parquet"), folder / f"{name}.parquet")
+    # Made-up submissions: valid, unknown type, unknown override, valid again, not an object.
+    bodies = [
+        (3, "2026-01-03 00:00:00", '{"model_type": "logreg", "hyperparameters": {"C": 0.5}}'),
+        (1, "2026-01-01 00:00:00", '{"model_type": "boosting"}'),
+        (2, "2026-01-02 00:00:00", '{"hyperparameters": {"learning_rate": 0.1}}'),
+        (4, "2026-01-04 00:00:00", "{}"),
+        (5, "2026-01-05 00:00:00", "[]"),
+    ]
+    spark.createDataFrame(bodies, "config_id long, submitted_at string, body string").select(
+        "config_id", F.col("submitted_at").cast("timestamp").alias("submitted_at"), "body"
+    ).coalesce(1).write.parquet(str(folder / "train_requests.parquet"))
+    stored = read_run_log(spark, str(folder / "training_runs.parquet")).agg(F.max("run_seq")).first()[0]
+    out = {r["config_id"]: r for r in modelling.train_from_requests(spark, str(folder)).collect()}
+    assert {k: v["status"] for k, v in out.items()} == {
+        1: "validation_error", 2: "data_error", 3: "trained", 4: "trained", 5: "validation_error"}
+    assert (out[3]["run_seq"], out[4]["run_seq"]) == (stored + 1, stored + 2)
+    assert out[3]["hyperparameters"] == '{"C": 0.5}' and out[4]["hyperparameters"] == "{}"
+    assert out[2]["run_seq"] is None and out[4]["model_type"] == "logreg"
