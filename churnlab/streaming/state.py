@@ -78,3 +78,15 @@ def latest_counts(spark: SparkSession, table: str) -> DataFrame:
     df = spark.read.parquet(table)
     newest = df.agg(F.max("batch")).first()[0]
     return df.where(F.col("batch") == newest).drop("batch")
+
+
+def compact_current_scores(spark: SparkSession, table: str, out: str) -> str:
+    """Write the current scores as one compacted table at ``out`` (a new path).
+
+    A following stream can start its upsert log from this snapshot: reads
+    still take each customer's greatest row, so the snapshot and later
+    batches combine exactly.
+    """
+    current = _best(spark.read.parquet(table).drop("batch")).select("customer_id", "_b.*")
+    current.write.mode("errorifexists").parquet(os.path.join(out, "batch=-1"))
+    return out
