@@ -185,6 +185,18 @@ def build_classifier(config: TrainConfig, train_counts: dict[int, int], weighted
     )
 
 
+# Training rows per partition aimed at when spreading a forest fit.
+FOREST_ROWS_PER_PARTITION = 200_000
+
+
+def forest_partitions(spark, n_rows: int) -> int:
+    """Partitions for a forest fit: enough for the rows and all cores, never
+    more than the shuffle-partition setting."""
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    want = max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / FOREST_ROWS_PER_PARTITION))
+    return max(1, min(cap, want))
+
+
 def training_input(df: DataFrame, config: TrainConfig, train_counts: dict[int, int],
                    spec: FeatureSpec = CHURN, partitions: int | None = None) -> tuple[DataFrame, bool]:
     """The rows a fit reads: label as double and, when weighted, a weight.
@@ -201,7 +213,7 @@ def training_input(df: DataFrame, config: TrainConfig, train_counts: dict[int, i
             w = F.when(F.col(spec.label) == c, F.lit(float(v))).otherwise(w)
         out = out.withColumn("weight", w)
     if config.model_type == "random_forest":
-        n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n = partitions or forest_partitions(df.sparkSession, sum(train_counts.values()))
         out = out.repartition(n, spec.id_col).sortWithinPartitions(spec.id_col)
     return out, weights is not None
 
