@@ -180,7 +180,6 @@ def build_classifier(config: TrainConfig, train_counts: dict[int, int], weighted
         # trees every level (checkpointed to the shared folder every 10 levels).
         cacheNodeIds=True,
         checkpointInterval=10,
-        maxMemoryInMB=512,
         **common,
     )
 
