@@ -32,6 +32,8 @@ from churnlab.llm.docs import flat_bytes, slices, stored
 _BASE = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], dtype=np.uint64)
 _PLACE = np.uint64((1 << 26) - 1)
 _VALUES = np.random.default_rng(20).integers(0, 2**64, 256, dtype=np.uint64)
+_FOLDED = _VALUES.copy()
+_FOLDED[65:91] = _VALUES[97:123]
 _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 _WORD_BYTE = np.ones(256, dtype=bool)
 _WORD_BYTE[[0x20, *range(0x09, 0x0E)]] = False
@@ -95,10 +97,16 @@ def word_places(flat: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
-def units_of(column: pa.Array, unit: str) -> tuple[np.ndarray, np.ndarray]:
-    """The units of all texts in a row as 64-bit values, and the bounds of each text."""
+def folded_bytes(flat: np.ndarray) -> np.ndarray:
+    """Bytes as 64-bit values, A-Z like a-z."""
+    return _FOLDED[flat]
+
+
+def units_of(column: pa.Array, unit: str, fold: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The units of all texts in a row as 64-bit values, and the bounds of each text.
+    With ``fold``, A-Z count as a-z."""
     flat, bounds = flat_bytes(column)
-    values = _VALUES[flat]
+    values = folded_bytes(flat) if fold else _VALUES[flat]
     if unit == "byte":
         return values, bounds
     start, stop = word_places(flat, bounds)
@@ -147,72 +155,57 @@ def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64))
 
 
-def _landmarks(kind: Kind) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            values, bounds = units_of(batch.column("body"), kind.unit)
-            found = stretches(Rolling(values), bounds, kind)
-            keys = batch.column("row_key").to_numpy()[found.doc]
-            yield pa.record_batch([_signed(found.landmark), pa.array(keys)], ["landmark", "row_key"])
-
-    return run
+STRETCH = "landmark long, content long, id long, row_key long, start int, n int"
 
 
-def _shared(kind: Kind) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The stretches of landmarks that occur more than once, with two hashes of their whole content."""
+def _stretches(kind: Kind) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A row for each stretch, with a hash of its whole content."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             values, bounds = units_of(batch.column("body"), kind.unit)
             sums = Rolling(values)
             found = stretches(sums, bounds, kind)
-            again = np.unique(batch.column("landmarks").flatten().to_numpy()).view(np.uint64)
-            found = Stretches(*(x[np.isin(found.landmark, again)] for x in found))
-            if not len(found.doc):
-                continue
-            end = found.stop - 1 + kind.window
-            base = bounds[found.doc]
             yield pa.record_batch(
                 [
                     _signed(found.landmark),
-                    _signed(sums.of(found.start, end)),
-                    _signed(Rolling(values, 1).of(found.start, end)),
+                    _signed(Rolling(values, 1).of(found.start, found.stop - 1 + kind.window)),
                     pa.array(batch.column("id").to_numpy()[found.doc]),
-                    pa.array((found.start - base).astype(np.int32)),
-                    pa.array((found.stop - found.start).astype(np.int32)),
                     pa.array(batch.column("row_key").to_numpy()[found.doc]),
+                    pa.array((found.start - bounds[found.doc]).astype(np.int32)),
+                    pa.array((found.stop - found.start).astype(np.int32)),
                 ],
-                ["landmark", "f1", "f2", "id", "start", "n", "row_key"],
+                names(STRETCH),
             )
 
     return run
 
 
-STRETCH = "landmark long, f1 long, f2 long, id long, start int, n int, row_key long"
+def names(schema: str) -> list[str]:
+    return [x.split()[0] for x in schema.split(", ")]
 
 
 def repeated_windows(rows: DataFrame, kind: Kind, index: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
     """row_key and spans (array of first and one past last unit) that repeated windows cover.
 
     ``rows`` comes from :func:`churnlab.llm.docs.keyed`.  ``index`` gets the texts
-    and the stretches whose landmark has different stretches; it returns f1, f2
-    and ``earlier``, the runs of windows in a stretch that first occur in another one.
+    and the stretches whose landmark has different stretches; it returns
+    landmark, content and ``earlier``, the runs of windows in a stretch that first occur in another one.
     """
     texts = rows.select("row_key", "id", "body")
-    marks = texts.mapInArrow(_landmarks(kind), "landmark long, row_key long")
-    often = marks.groupBy("landmark").count().where("count > 1").select("landmark")
-    hits = marks.join(often, "landmark").groupBy("row_key").agg(F.collect_set("landmark").alias("landmarks"))
-    places = stored(texts.join(hits, "row_key").mapInArrow(_shared(kind), STRETCH), "stretches")
+    found = texts.mapInArrow(_stretches(kind), STRETCH)
+    often = stored(found.groupBy("landmark").count().where("count > 1").select("landmark"), "landmarks")
+    places = stored(found.join(often, "landmark"), "stretches")
 
-    first = places.groupBy("f1", "f2").agg(
-        F.min(F.struct("id", "start", "row_key", "n", "landmark")).alias("first"), F.count(F.lit(1)).alias("copies")
+    first = places.groupBy("landmark", "content").agg(
+        F.min(F.struct("id", "start", "row_key", "n")).alias("first"), F.count(F.lit(1)).alias("copies")
     )
-    kinds = first.select("f1", "f2", "copies", "first.*")
+    kinds = stored(first.select("landmark", "content", "copies", "first.*"), "kinds")
     contested = kinds.groupBy("landmark").agg(F.count(F.lit(1)).alias("variants")).where("variants > 1")
     earlier = index(texts, kinds.join(contested, "landmark"))
     known = (
-        kinds.select("f1", "f2", "copies", F.col("id").alias("id0"), F.col("start").alias("start0"))
-        .join(earlier, ["f1", "f2"], "left")
+        kinds.select("landmark", "content", "copies", F.col("id").alias("id0"), F.col("start").alias("start0"))
+        .join(earlier, ["landmark", "content"], "left")
         .where("copies > 1 or earlier is not null")
     )
     later = F.col("id") != F.col("id0")
@@ -221,7 +214,7 @@ def repeated_windows(rows: DataFrame, kind: Kind, index: Callable[[DataFrame, Da
     whole = F.array(F.struct(F.lit(0).alias("a"), F.col("n").alias("b")))
     runs = F.when(later, whole).otherwise(F.col("earlier"))
     return (
-        places.join(known, ["f1", "f2"])
+        places.join(known, ["landmark", "content"])
         .select("row_key", "start", F.explode(runs).alias("run"))
         .groupBy("row_key")
         .agg(
@@ -238,7 +231,7 @@ def repeated_windows(rows: DataFrame, kind: Kind, index: Callable[[DataFrame, Da
 def contested_texts(texts: DataFrame, stretches: DataFrame, cut: Callable, schema: str) -> DataFrame:
     """Texts joined with the stretches first found in them, as ``parts``, and handed to ``cut``."""
     parts = stretches.groupBy("row_key").agg(
-        F.collect_list(F.struct("landmark", "f1", "f2", "start", "n", "variants")).alias("parts")
+        F.collect_list(F.struct("landmark", "content", "start", "n")).alias("parts")
     )
     return texts.join(parts, "row_key").mapInArrow(cut, schema)
 
@@ -268,29 +261,32 @@ def expanded(start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.arange(len(run)) - np.repeat(np.cumsum(size) - size, size) + start[run], run
 
 
-WINDOWS = "w1 long, w2 long, id long, at int, f1 long, f2 long, o int"
+WINDOWS = "w1 long, w2 long, head long, tail long, id long, at int, landmark long, content long, o int"
 
 
 def windows_of(kind: Kind) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A row for each window of the listed stretches: its two hashes and its places in text and stretch."""
+    """A row for each window of the listed stretches: its two hashes, those of all
+    but its last and all but its first unit, and its places in text and stretch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             values, bounds = units_of(batch.column("body"), kind.unit)
             parts = parts_of(batch, bounds)
             place, part = expanded(parts.at, parts.column("n"))
-            row = parts.row[part]
+            row, sums = parts.row[part], Rolling(values)
             yield pa.record_batch(
                 [
-                    _signed(Rolling(values).of(place, place + kind.window)),
+                    _signed(sums.of(place, place + kind.window)),
                     _signed(Rolling(values, 1).of(place, place + kind.window)),
+                    _signed(sums.of(place, place + kind.window - 1)),
+                    _signed(sums.of(place + 1, place + kind.window)),
                     pa.array(batch.column("id").to_numpy()[row]),
                     pa.array((place - bounds[row]).astype(np.int32)),
-                    pa.array(parts.column("f1")[part]),
-                    pa.array(parts.column("f2")[part]),
+                    pa.array(parts.column("landmark")[part]),
+                    pa.array(parts.column("content")[part]),
                     pa.array((place - parts.at[part]).astype(np.int32)),
                 ],
-                [x.split()[0] for x in WINDOWS.split(", ")],
+                names(WINDOWS),
             )
 
     return run

@@ -18,7 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.llm.docs import NO_ID, flat_bytes, keyed, slices
-from churnlab.llm.repeats import Kind, contested_texts, expanded, merged, parts_of, repeated_windows, windows_of, WINDOWS
+from churnlab.llm.repeats import (
+    WINDOWS,
+    Kind,
+    contested_texts,
+    expanded,
+    merged,
+    names,
+    parts_of,
+    repeated_windows,
+    windows_of,
+)
 
 #: Bytes of text that one index covers.
 BLOCK_BYTES = 1 << 21
@@ -26,8 +36,8 @@ BLOCK_BYTES = 1 << 21
 #: windows meet in a grouping by window hash instead.
 BLOCK_VARIANTS = 5_000
 
-RUNS = "f1 long, f2 long, earlier array<struct<a: int, b: int>>"
-PIECES = "landmark long, f1 long, f2 long, id long, start int, n int, piece binary"
+RUNS = "landmark long, content long, earlier array<struct<a: int, b: int>>"
+PIECES = "landmark long, content long, id long, start int, n int, piece binary"
 
 
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
@@ -115,8 +125,8 @@ def _runs(offset: np.ndarray, piece: np.ndarray, block: pa.Table) -> pa.RecordBa
         [pa.array(offset[new].astype(np.int32)), pa.array((offset[end] + 1).astype(np.int32))], ["a", "b"]
     )
     lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), spans)
-    keys = [pa.array(block.column(c).to_numpy()[owners]) for c in ("f1", "f2")]
-    return pa.record_batch([*keys, lists], ["f1", "f2", "earlier"])
+    keys = [pa.array(block.column(c).to_numpy()[owners]) for c in ("landmark", "content")]
+    return pa.record_batch([*keys, lists], ["landmark", "content", "earlier"])
 
 
 def _pieces(length: int):
@@ -131,9 +141,9 @@ def _pieces(length: int):
                 len(sizes),
                 [None, pa.py_buffer(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.py_buffer(flat[place])],
             )
-            own = [pa.array(parts.column(c)) for c in ("landmark", "f1", "f2", "start", "n")]
+            own = [pa.array(parts.column(c)) for c in ("landmark", "content", "start", "n")]
             ids = pa.array(batch.column("id").to_numpy()[parts.row])
-            yield pa.record_batch([*own[:3], ids, *own[3:], pieces], [x.split()[0] for x in PIECES.split(", ")])
+            yield pa.record_batch([*own[:2], ids, *own[2:], pieces], names(PIECES))
 
     return run
 
@@ -165,7 +175,7 @@ def by_window_hash(texts: DataFrame, stretches: DataFrame, kind: Kind) -> DataFr
     windows = contested_texts(texts, stretches, windows_of(kind), WINDOWS)
     first = windows.groupBy("w1", "w2").agg(F.min(F.struct("id", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
     late = windows.join(first.where("n > 1"), ["w1", "w2"]).where(F.struct("id", "at") > F.col("first"))
-    return late.groupBy("f1", "f2").agg(
+    return late.groupBy("landmark", "content").agg(
         F.transform(F.collect_set("o"), lambda o: F.struct(o.alias("a"), (o + 1).alias("b"))).alias("earlier")
     )
 
