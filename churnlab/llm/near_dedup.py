@@ -101,9 +101,11 @@ def _as_registers(column: pa.Array) -> np.ndarray:
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = _as_registers(batch.column("sketch")).view(np.uint64)[:, :BANDS]
-        band = np.arange(BANDS, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        band = np.arange(BANDS, dtype=np.uint64)
+        buckets = mixed(keys ^ (band * np.uint64(0x9E3779B97F4A7C15))).ravel().view(np.int64)
         nodes = np.repeat(batch.column("node").to_numpy(), BANDS)
-        yield pa.record_batch([pa.array(mixed(keys ^ band).ravel().view(np.int64)), pa.array(nodes)], ["bucket", "node"])
+        bands = np.tile(band.astype(np.int32), batch.num_rows)
+        yield pa.record_batch([pa.array(buckets), pa.array(bands), pa.array(nodes)], ["bucket", "band", "node"])
 
 
 def _likely(threshold: float):
@@ -120,12 +122,14 @@ def _likely(threshold: float):
 
 
 def _pairs_in_blocks(threshold: float):
-    """Likely pairs of nodes from different groups among the rows of each block, which arrive together."""
+    """Likely pairs of nodes from different groups among the rows of each block, which arrive together.
+    A pair that shares several buckets is given in the first only."""
     floor = _least_estimate(threshold)
 
     def pairs(block: pa.Table) -> pa.RecordBatch:
         nodes, group, side, n = (block.column(c).to_numpy() for c in ("node", "component", "side", "n"))
         sketch = _as_registers(block.column("sketch").combine_chunks())
+        keys, band = sketch.view(np.uint64)[:, :BANDS], block.column("band")[0].as_py()
         pair = block.column("pair")[0].as_py()
         left = np.flatnonzero(side == pair[0])
         right = np.flatnonzero(side == pair[1])
@@ -134,7 +138,9 @@ def _pairs_in_blocks(threshold: float):
             own = left[at : at + 32]
             near = estimate((sketch[own, None] == sketch[right]).mean(axis=2), n[own, None], n[right]) >= floor
             a, b = np.nonzero(near & (group[own, None] != group[right]))
-            found.append(np.stack([own[a], right[b]]))
+            a, b = own[a], right[b]
+            once = ((keys[a] == keys[b]).argmax(axis=1) == band) & ((nodes[a] < nodes[b]) | (pair[0] != pair[1]))
+            found.append(np.stack([a[once], b[once]]))
         a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), int)
         u, v = np.maximum(nodes[a], nodes[b]), np.minimum(nodes[a], nodes[b])
         return pa.record_batch([pa.array(u), pa.array(v)], ["u", "v"])
@@ -195,7 +201,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame
         .select("node", "first.*"),
         "nodes",
     )
-    buckets = nodes.select("node", "sketch").mapInArrow(_bands, "bucket long, node long")
+    buckets = nodes.select("node", "sketch").mapInArrow(_bands, "bucket long, band int, node long")
     hubs = buckets.join(nodes.select("node", "id"), "node").groupBy("bucket").agg(
         F.min(F.struct("id", "node"))["node"].alias("hub"), F.count(F.lit(1)).alias("size")
     )
@@ -203,7 +209,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame
 
     def confirmed(pairs: DataFrame, kind: str) -> DataFrame:
         pairs = stored(pairs, f"{kind}-candidates")
-        asked = pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct().join(nodes, "node")
+        asked = pairs.select(F.col("u").alias("node")).union(pairs.select("v")).distinct().join(nodes, "node")
         bodies = stored(
             asked.select("node", "row_key").join(texts.select("row_key", "body"), "row_key")
             .dropDuplicates(["node"]).select("node", "body"),
@@ -221,13 +227,13 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame
     own = F.pmod(F.hash("node"), sides)
     blocks = (
         grouped.join(apart.select("bucket"), "bucket")
-        .select("bucket", "node", "component", own.alias("side"), F.explode(F.sequence(F.lit(0), sides - 1)).alias("other"))
+        .select("bucket", "band", "node", "component", own.alias("side"), F.explode(F.sequence(F.lit(0), sides - 1)).alias("other"))
         .withColumn("pair", F.array(F.least("side", "other"), F.greatest("side", "other")))
         .withColumn("block", F.xxhash64("bucket", "pair"))
         .join(nodes.select("node", "n", "sketch"), "node")
         .repartition("block")
         .sortWithinPartitions("block")
-        .select("block", "pair", "side", "node", "component", "n", "sketch")
+        .select("block", "band", "pair", "side", "node", "component", "n", "sketch")
     )
     more = blocks.mapInArrow(_pairs_in_blocks(threshold), "u long, v long").distinct()
     links = links.unionByName(confirmed(more, "links-between-groups"))

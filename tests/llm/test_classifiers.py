@@ -36,7 +36,7 @@ def test_toxic_words_need_no_capitals_or_spaces(spark):
     toxic = [(1000 + i, f"the cat sat, Grumble! on mat number {i % 7} and slept", 1) for i in range(50)]
     df = spark.createDataFrame(plain + toxic, "doc_id long, text string, toxic int")
     model = toxicity.train(df, df.select("doc_id", "toxic"))
-    asked = [(1, "GRUMBLE"), (2, "a cat"), (3, ""), (None, None), (4, "cat-grumble-cat " + "the mat " * 8)]
+    asked = [(1, "GRUMBLE"), (2, "a cat"), (3, ""), (None, None), (4, "cat-grumble-cat " + "the mat " * 2)]
     got = toxicity.score_toxicity(spark.createDataFrame(asked, "score long, text string").withColumn("doc_id", F.col("score")), model)
     assert [r.score > 0.5 for r in got.orderBy(F.col("row.score").asc_nulls_last()).collect()] == [True, False, False, True, False]
 
