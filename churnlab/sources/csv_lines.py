@@ -21,8 +21,8 @@ NULL_TOKENS = (
     "NA", "N/A", "n/a", "nan", "NaN", "-nan", "-NaN", "NULL", "null", "None", "#N/A", "#N/A N/A",
     "#NA", "<NA>", "-1.#IND", "-1.#QNAN", "1.#IND", "1.#QNAN",
 )
-# Split on commas that are outside double quotes.
-FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma between fields; a noncharacter that no text holds.
+FIELD_END = "\uffff"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 INTEGRAL_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -48,8 +48,14 @@ def _without_cr(line: Column) -> Column:
 
 def split_fields(text: Column) -> Column:
     """Fields of a line, split outside quotes, with enclosing quotes removed.
-    Lines without a quote take a plain comma split."""
-    quoted = F.transform(F.split(text, FIELD_SPLIT, -1), lambda f: F.regexp_replace(f, r'^"(.*)"$', "$1"))
+    A quote opens or closes a quoted part, so only commas after an even number of
+    quotes separate fields.  Lines without a quote take a plain comma split."""
+    parts = F.transform(
+        F.split(text, '"', -1), lambda part, i: F.when(i % 2 == 0, F.translate(part, ",", FIELD_END)).otherwise(part)
+    )
+    fields = F.split(F.array_join(parts, '"'), FIELD_END, -1)
+    enclosed = lambda f: (F.length(f) >= 2) & f.startswith('"') & f.endswith('"')
+    quoted = F.transform(fields, lambda f: F.when(enclosed(f), f.substr(F.lit(2), F.length(f) - 2)).otherwise(f))
     return F.when(F.instr(text, '"') > 0, quoted).otherwise(F.split(text, ",", -1))
 
 

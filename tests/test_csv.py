@@ -67,3 +67,13 @@ def test_inferred_types(spark):
     assert out["usage_hours"][0] == "string"  # 'bad' in b.csv
     assert out["monthly_fee"][0] == "string"  # 'abc'
     assert out["region"][0] == "string"
+
+
+def test_quotes_split_like_a_plain_reader(spark):
+    from churnlab.sources.csv_lines import split_fields
+    from tests.csv_rules import fields
+
+    # Made-up lines with stray quotes, and one with very many quoted fields.
+    lines = ['1.5,asia,0"', '"a,b",c', '"a""b",', '"', 'x"y,z"w,"', '""', ",".join(['"a,b"'] * 20_000)]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    assert [r.f for r in df.select(split_fields(df["line"]).alias("f")).collect()] == [fields(x) for x in lines]
