@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from churnlab.functions.columns import computed_once, failing_fields, spread_if_narrow
 from churnlab.functions.ordered import exact_quantile_values, join_on
+from churnlab.sources.payloads import accept_repeated_keys
 from churnlab.sources import payloads
 from churnlab.sources.tables import ACTIVE_CUSTOMERS, SCORE_REQUESTS, read_table
 from churnlab.spec import CHURN
@@ -20,6 +21,7 @@ def dedupe_requests(requests: DataFrame) -> DataFrame:
 
 
 def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    accept_repeated_keys(spark)
     raw = read_table(spark, data_dir, SCORE_REQUESTS)
     return spread_if_narrow(dedupe_requests(raw), source=raw)
 

@@ -22,18 +22,11 @@ def parse(payload):
     if payload is None:
         return None
     try:
-        return json.loads(payload, parse_constant=_reject_constant, object_pairs_hook=_no_duplicates)
+        return json.loads(payload, parse_constant=_reject_constant)
     except ValueError:
         return None
 
 
-def _no_duplicates(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
-
-
 def elements(v):
     if isinstance(v, dict):
         return [v]

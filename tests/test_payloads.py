@@ -102,3 +102,14 @@ def test_row_outcome_equals_batch_outcome(hand_made):
     batch = {r["request_id"]: (r["status"], r["n_records"], r["n_invalid"]) for r in payloads.with_outcome(hand_made).collect()}
     rows = {r["request_id"]: (r["status"], r["n_records"], r["n_invalid"]) for r in payloads.with_row_outcome(hand_made).collect()}
     assert batch == rows
+
+
+def test_text_must_be_exactly_one_json_value(spark):
+    from churnlab.sources import payloads
+
+    payloads.accept_repeated_keys(spark)
+    # Made-up payloads: the first three are valid JSON.
+    texts = ['{"a":1}', ' [{"a":1}, 2] ', '{"a":1,"a":2}', '{"a":1} junk', '{"a":1},{"a":2}', "1],[2", '{"a":1}}', "", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, p string")
+    got = df.select("i", F.to_json(payloads.parsed(F.col("p"))).alias("v")).orderBy("i").collect()
+    assert [r.v for r in got] == ['{"a":1}', '[{"a":1},2]', '{"a":2}', *[None] * 6]
