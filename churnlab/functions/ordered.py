@@ -15,6 +15,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlab.sources.tables import shared_dir
+
+def kept(counts: DataFrame) -> DataFrame:
+    """Grouped counts written to the shared folder, as several jobs read them."""
+    shared_dir(counts.sparkSession)
+    return counts.checkpoint()
+
+
 # Target number of distinct keys ordered by one window task.
 KEYS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 4096
@@ -106,34 +114,12 @@ def with_totals_before(
     return out.drop(*drop)
 
 
-# Largest value histogram (distinct (group, value) pairs) finished on the driver.
-LOCAL_HISTOGRAM_ROWS = 100_000
-
-
-def _interpolated(sorted_counts: list[tuple[float, int]], q: float) -> tuple[float, int]:
-    """Quantile q of a sorted value histogram, interpolating between ranks."""
-    n = sum(c for _, c in sorted_counts)
-    h = q * (n - 1)
-    lo, hi = math.floor(h), math.ceil(h)
-    v_lo = v_hi = None
-    seen = 0
-    for v, c in sorted_counts:
-        if v_lo is None and lo < seen + c:
-            v_lo = v
-        if hi < seen + c:
-            v_hi = v
-            break
-        seen += c
-    return float(v_lo) + (h - lo) * (float(v_hi) - float(v_lo)), n
-
-
 def exact_quantile_values(
     long_df: DataFrame,
     group_col: str,
     value_col: str,
     q: float = 0.5,
     keys_per_bucket: int = KEYS_PER_BUCKET,
-    local_rows: int = LOCAL_HISTOGRAM_ROWS,
 ) -> DataFrame:
     """Exact quantile per group with linear interpolation between neighbours.
 
@@ -141,26 +127,10 @@ def exact_quantile_values(
     removed.  For q = 0.5 this is the median: the middle value, or the mean of
     the two middle values for an even count.  Occurrences are first counted per
     distinct value (map-side combined), so repeated values never meet in one
-    buffer.  When that histogram has at most ``local_rows`` rows it is finished
-    on the driver; otherwise ranks come from distributed running totals.
+    buffer; ranks then come from distributed running totals.
     Returns (group_col, value, n) with n the count of values in the group.
     """
-    spark = long_df.sparkSession
-    counts = long_df.groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("_n"))
-    group_type = long_df.schema[group_col].dataType.simpleString()
-    if local_rows > 0:
-        counts = counts.persist()
-        head = counts.limit(local_rows + 1).collect()
-        if len(head) <= local_rows:
-            counts.unpersist()
-            by_group: dict = {}
-            for r in head:
-                by_group.setdefault(r[group_col], []).append((r[value_col], r["_n"]))
-            rows = []
-            for g, hist in by_group.items():
-                v, n = _interpolated(sorted(hist), q)
-                rows.append((g, v, n))
-            return spark.createDataFrame(rows, f"{group_col} {group_type}, value double, n bigint")
+    counts = kept(long_df.groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("_n")))
     ranked = with_totals_before(counts, [group_col], value_col, ["_n"], keys_per_bucket)
     totals = counts.groupBy(group_col).agg(F.sum("_n").alias("_total"))
     # Position h = q * (n - 1) (0-based); the answer mixes ranks floor(h), ceil(h).
@@ -181,6 +151,4 @@ def exact_quantile_values(
         (F.col("_v_lo").cast("double") + frac * (F.col("_v_hi").cast("double") - F.col("_v_lo").cast("double"))).alias("value"),
         "n",
     )
-    if local_rows > 0:
-        counts.unpersist()
     return result

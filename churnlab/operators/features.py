@@ -40,12 +40,11 @@ def scale_stats(df: DataFrame, spec: FeatureSpec = CHURN) -> tuple[dict[str, flo
     row = df.agg(
         *[F.avg(F.col(c).cast("double")).alias(f"m_{c}") for c in spec.numeric],
         *[F.stddev_pop(F.col(c).cast("double")).alias(f"s_{c}") for c in spec.numeric],
+        *[(F.min(c) == F.max(c)).alias(f"one_{c}") for c in spec.numeric],
     ).first()
     means = {c: float(row[f"m_{c}"]) for c in spec.numeric}
-    stds = {}
-    for c in spec.numeric:
-        s = row[f"s_{c}"]
-        stds[c] = float(s) if s else 1.0
+    # Rounding can leave a constant column a tiny deviation, so its range decides.
+    stds = {c: 1.0 if row[f"one_{c}"] else float(row[f"s_{c}"]) or 1.0 for c in spec.numeric}
     return means, stds
 
 
@@ -62,46 +61,9 @@ def category_lists(df: DataFrame, spec: FeatureSpec = CHURN) -> dict[str, list[s
 
 
 def fit_feature_stats(df: DataFrame, spec: FeatureSpec = CHURN) -> FeatureStats:
-    """Means, population deviations and sorted categories of a gap-free table:
-    one histogram job when its distinct values are few, else two aggregations."""
-    from churnlab.operators.histogram import value_histogram
-
-    hist = value_histogram(df, spec.numeric, spec.categorical)
-    if hist is None:
-        means, stds = scale_stats(df, spec)
-        return FeatureStats(means, stds, category_lists(df, spec))
-    return stats_from_histogram(hist, spec)
-
-
-def stats_from_histogram(hist, spec: FeatureSpec = CHURN, fills=None) -> FeatureStats:
-    """Feature statistics from value counts.  With ``fills``, the counts are of
-    the table before gap filling and the statistics are those after it:
-    missing numerics take the median and missing categoricals the mode."""
-    from churnlab.operators.histogram import sorted_categories, summary_of
-
-    means, stds, cats = {}, {}, {}
-    for c in spec.numeric:
-        counts = dict(hist.numeric[c])
-        if fills is not None and None in counts:
-            m = float(fills.medians[c])
-            counts[m] = counts.get(m, 0) + counts.pop(None)
-        s = summary_of(counts)
-        means[c] = s["mean"]
-        stds[c] = s["stddev_pop"] or 1.0
-    for c in spec.categorical:
-        counts = dict(hist.text[c])
-        if fills is not None and None in counts:
-            counts[fills.modes[c]] = counts.get(fills.modes[c], 0) + counts.pop(None)
-        cats[c] = sorted_categories(counts)
-    return FeatureStats(means, stds, cats)
-
-
-def filled_table_stats(filled: DataFrame, fills, spec: FeatureSpec = CHURN) -> FeatureStats:
-    """Statistics of a gap-filled table, derived from the fills' histogram when
-    it was kept (no further job), else computed on the filled table."""
-    if fills.histogram is not None:
-        return stats_from_histogram(fills.histogram, spec, fills)
-    return fit_feature_stats(filled, spec)
+    """Means, population deviations and sorted categories of a gap-free table."""
+    means, stds = scale_stats(df, spec)
+    return FeatureStats(means, stds, category_lists(df, spec))
 
 
 def _double_literal(x: float) -> str:
@@ -151,7 +113,7 @@ def _frozen_one_hot(inputs: list[str], outputs: list[str], sizes: list[int]) ->
     from pyspark.sql import SparkSession
     from pyspark.sql.types import DoubleType, StructField, StructType
 
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.builder.getOrCreate()  # fits may run in threads without an active session
     fields = []
     for name, size in zip(inputs, sizes):
         meta = {"ml_attr": {"type": "nominal", "num_vals": size}}

@@ -14,22 +14,19 @@ from pyspark.sql import functions as F
 
 from churnlab.functions.columns import present
 from churnlab.functions.ordered import exact_quantile_values
-from churnlab.operators.histogram import Histogram, median_of, mode_of, value_histogram
 from churnlab.operators.reshape import melt
 from churnlab.spec import CHURN, DATA_ERROR, ChurnError, FeatureSpec
 
 
 @dataclass(frozen=True)
 class Fills:
-    """Per-feature fill values with the counts that justify them.  ``histogram``
-    is kept when the value counts were small enough to bring to the driver."""
+    """Per-feature fill values with the counts that justify them."""
 
     medians: dict[str, float]
     median_missing: dict[str, int]
     modes: dict[str, str]
     mode_counts: dict[str, int]
     mode_missing: dict[str, int]
-    histogram: Histogram | None = None
 
 
 def labelled_rows(df: DataFrame, spec: FeatureSpec = CHURN) -> DataFrame:
@@ -93,29 +90,8 @@ def mode_fills(df: DataFrame, spec: FeatureSpec = CHURN) -> tuple[dict[str, str]
 
 
 def compute_fills(df: DataFrame, spec: FeatureSpec = CHURN) -> Fills:
-    """Fill values over the given rows (callers pass the labelled rows).
-
-    One histogram job answers all features when the distinct values are few;
-    otherwise medians and modes come from distributed aggregations.
-    """
-    hist = value_histogram(df, spec.numeric, spec.categorical, spec.doubles)
-    if hist is None:
-        medians, med_missing = median_fills(df, spec)
-        modes, mode_counts, mode_missing = mode_fills(df, spec)
-        return Fills(medians, med_missing, modes, mode_counts, mode_missing)
-    medians, med_missing, modes, mode_counts, mode_missing = {}, {}, {}, {}, {}
-    for c in spec.numeric:
-        medians[c] = median_of(hist.numeric[c])
-        med_missing[c] = hist.numeric[c].get(None, 0)
-        if medians[c] is None:
-            raise ChurnError(DATA_ERROR, f"column {c} has no value to compute a median from")
-    for c in spec.categorical:
-        m = mode_of(hist.text[c])
-        if m is None:
-            raise ChurnError(DATA_ERROR, f"column {c} has no value to compute a mode from")
-        modes[c], mode_counts[c] = m
-        mode_missing[c] = hist.text[c].get(None, 0)
-    return Fills(medians, med_missing, modes, mode_counts, mode_missing, hist)
+    """Fill values over the given rows (callers pass the labelled rows)."""
+    return Fills(*median_fills(df, spec), *mode_fills(df, spec))
 
 
 def fill_gaps(df: DataFrame, fills: Fills, spec: FeatureSpec = CHURN) -> DataFrame:

@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlab.functions.columns import round4
-import math
 
-from churnlab.functions.ordered import LOCAL_HISTOGRAM_ROWS, with_totals_before
+from churnlab.functions.ordered import kept, with_totals_before
 
 
 def _cells(label: str, prediction: str):
@@ -75,60 +74,20 @@ def _score_groups(scored: DataFrame, label: str, score: str, group_cols: Sequenc
     )
 
 
-def _small_score_table(groups: DataFrame, local_rows: int):
-    """The per-score counts when there are at most ``local_rows`` of them."""
-    rows = groups.limit(local_rows + 1).collect()
-    return rows if len(rows) <= local_rows else None
-
-
-def _local_auc(rows, score: str, group_cols: Sequence[str]) -> dict:
-    by_group: dict = {}
-    for r in rows:
-        by_group.setdefault(tuple(r[g] for g in group_cols), []).append((r[score], r["pos"], r["neg"]))
-    out = {}
-    for key, items in by_group.items():
-        items.sort()
-        below = credit = 0.0
-        n_pos = n_neg = 0
-        for _, pos, neg in items:
-            credit += pos * (below + 0.5 * neg)
-            below += neg
-            n_pos += pos
-            n_neg += neg
-        out[key] = (n_pos, n_neg, credit / (n_pos * n_neg) if n_pos and n_neg else None)
-    return out
-
-
 def roc_auc(scored: DataFrame, label: str = "churn", score: str = "score",
-            group_cols: Sequence[str] = (), rounded: bool = True,
-            local_rows: int = LOCAL_HISTOGRAM_ROWS) -> DataFrame:
+            group_cols: Sequence[str] = (), rounded: bool = True) -> DataFrame:
     """Exact ROC AUC: the chance a positive outscores a negative, ties half.
 
     Rows are grouped by distinct score; each score's positives are credited with
-    the negatives below it.  A per-score table of at most ``local_rows`` rows is
-    finished on the driver; a larger one uses distributed running totals.
+    the negatives below it by distributed running totals.
     Returns n_pos, n_neg, roc_auc (null when a class is absent) per group.
     """
-    groups = _score_groups(scored.where(F.col(score).isNotNull()), label, score, group_cols)
-    small = _small_score_table(groups, local_rows) if local_rows > 0 else None
-    if small is not None:
-        spark = scored.sparkSession
-        types = {f.name: f.dataType.simpleString() for f in scored.schema.fields}
-        res = _local_auc(small, score, group_cols)
-        if not group_cols and not res:
-            res = {(): (0, 0, None)}
-        out_rows = []
-        for key, (n_pos, n_neg, auc) in res.items():
-            if rounded and auc is not None:
-                auc = math.floor(auc * 10000 + 0.5) / 10000
-            out_rows.append((*key, n_pos, n_neg, auc))
-        schema = ", ".join([f"`{g}` {types[g]}" for g in group_cols] + ["n_pos bigint", "n_neg bigint", "roc_auc double"])
-        return spark.createDataFrame(out_rows, schema)
+    groups = kept(_score_groups(scored.where(F.col(score).isNotNull()), label, score, group_cols))
     ranked = with_totals_before(groups, list(group_cols), score, ["neg"])
     credit = F.col("pos").cast("double") * (F.col("neg_before").cast("double") + 0.5 * F.col("neg"))
     agg = ranked.groupBy(*group_cols).agg(
-        F.sum("pos").alias("n_pos"),
-        F.sum("neg").alias("n_neg"),
+        F.coalesce(F.sum("pos"), F.lit(0)).alias("n_pos"),
+        F.coalesce(F.sum("neg"), F.lit(0)).alias("n_neg"),
         F.sum(credit).alias("_credit"),
     )
     auc = F.when(
@@ -162,22 +121,10 @@ def approx_roc_auc(scored: DataFrame, label: str = "churn", score: str = "score"
     )
 
 
-def roc_curve(scored: DataFrame, label: str = "churn", score: str = "score",
-              local_rows: int = LOCAL_HISTOGRAM_ROWS) -> DataFrame:
+def roc_curve(scored: DataFrame, label: str = "churn", score: str = "score") -> DataFrame:
     """One point per distinct score t: true- and false-positive rates of the
     rule ``score >= t``, and the number of rows scoring exactly t."""
-    groups = _score_groups(scored.where(F.col(score).isNotNull()), label, score, ())
-    small = _small_score_table(groups, local_rows) if local_rows > 0 else None
-    if small is not None:
-        items = sorted((r[score], r["pos"], r["neg"]) for r in small)
-        n_pos, n_neg = sum(p for _, p, _ in items), sum(n for _, _, n in items)
-        out, pos_before, neg_before = [], 0, 0
-        for t, pos, neg in items:
-            out.append((float(t), (n_pos - pos_before) / n_pos if n_pos else None,
-                        (n_neg - neg_before) / n_neg if n_neg else None, pos + neg))
-            pos_before += pos
-            neg_before += neg
-        return scored.sparkSession.createDataFrame(out, "threshold double, tpr double, fpr double, n_at bigint")
+    groups = kept(_score_groups(scored.where(F.col(score).isNotNull()), label, score, ()))
     totals = groups.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).first()
     n_pos, n_neg = totals["P"] or 0, totals["N"] or 0
     ranked = with_totals_before(groups, [], score, ["pos", "neg"])
@@ -193,13 +140,12 @@ def roc_curve(scored: DataFrame, label: str = "churn", score: str = "score",
 
 
 def metrics_by_group(scored: DataFrame, group_cols: Sequence[str], label: str = "churn",
-                     prediction: str = "prediction", score: str = "score",
-                     local_rows: int = LOCAL_HISTOGRAM_ROWS) -> DataFrame:
+                     prediction: str = "prediction", score: str = "score") -> DataFrame:
     """n, accuracy, F1 and ROC AUC within each group (null keys form a group)."""
     from churnlab.functions.ordered import join_on
 
     cells = accuracy_of(confusion_cells(scored, label, prediction, group_cols)).select(
         *group_cols, "n", "accuracy", f1_expr().alias("f1")
     )
-    auc = roc_auc(scored, label, score, group_cols, local_rows=local_rows).select(*group_cols, "roc_auc")
+    auc = roc_auc(scored, label, score, group_cols).select(*group_cols, "roc_auc")
     return join_on(cells, auc, list(group_cols), "left")

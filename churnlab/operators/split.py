@@ -144,6 +144,5 @@ def split_report(sizes: SplitSizes, seed: int) -> list[tuple]:
 
 
 def balanced_weights(sizes: SplitSizes) -> dict[int, float]:
-    """Training-side weight per label: n_train / (k * n_label), k labels."""
-    k = len(sizes.train)
-    return {c: sizes.n_train / (k * n) for c, n in sizes.train.items() if n > 0}
+    """Training-side weight per label: n_train / (2 * n_label)."""
+    return {c: sizes.n_train / (2 * n) for c, n in sizes.train.items() if n > 0}

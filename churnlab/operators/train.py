@@ -74,6 +74,8 @@ def parse_config(model_type: str | None, hyperparameters) -> TrainConfig:
 def _number(hp: dict, name: str, default, kind=float, low=None, low_open=False):
     v = hp.get(name, default)
     if v is None:
+        if name in hp and default is not None and name != "random_state":
+            raise ChurnError(DATA_ERROR, f"hyperparameter {name} must be a number, not null")
         return None
     if isinstance(v, bool) or not isinstance(v, (int, float)):
         raise ChurnError(DATA_ERROR, f"hyperparameter {name} must be a number")
@@ -188,12 +190,10 @@ def build_classifier(config: TrainConfig, train_counts: dict[int, int], weighted
 FOREST_ROWS_PER_PARTITION = 200_000
 
 
-def forest_partitions(spark, n_rows: int) -> int:
-    """Partitions for a forest fit: enough for the rows and all cores, never
-    more than the shuffle-partition setting."""
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    want = max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / FOREST_ROWS_PER_PARTITION))
-    return max(1, min(cap, want))
+def forest_partitions(n_rows: int) -> int:
+    """Partitions for a forest fit.  Bootstrap samples are drawn per partition, so
+    the number follows from the rows alone and never from the cluster."""
+    return max(8, math.ceil(n_rows / FOREST_ROWS_PER_PARTITION))
 
 
 def training_input(df: DataFrame, config: TrainConfig, train_counts: dict[int, int],
@@ -212,7 +212,7 @@ def training_input(df: DataFrame, config: TrainConfig, train_counts: dict[int, i
             w = F.when(F.col(spec.label) == c, F.lit(float(v))).otherwise(w)
         out = out.withColumn("weight", w)
     if config.model_type == "random_forest":
-        n = partitions or forest_partitions(df.sparkSession, sum(train_counts.values()))
+        n = partitions or forest_partitions(sum(train_counts.values()))
         out = out.repartition(n, spec.id_col).sortWithinPartitions(spec.id_col)
     return out, weights is not None
 
@@ -243,5 +243,3 @@ def logreg_coefficients(model: PipelineModel, stats: FeatureStats, spec: Feature
     return [(0, "intercept", float(lr.intercept))] + [(i + 1, n, float(c)) for i, (n, c) in enumerate(zip(names, coefs))]
 
 
-def finite(x: float | None) -> float | None:
-    return None if x is None or (isinstance(x, float) and math.isnan(x)) else x

@@ -1,17 +1,17 @@
 """Training, evaluation and scoring jobs.
 
-Jobs that need writable state (a run log and saved models) use a workspace
-under the session's shared folder, seeded with the stored run log.  Within one
-application the workspace, the fitted statistics and the current model are
-reused by later jobs, so scoring jobs do not refit a model that a training job
-already published.
+Training jobs write their run log and models to a workspace, and scoring jobs take
+the log whose newest run they should use.  Every job computes from the tables it is
+given; nothing is remembered between jobs.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from dataclasses import dataclass, field
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from churnlab.functions.columns import failing_fields, round4, spread_if_narrow
 from churnlab.operators import features, impute, metrics, score, split, train
 from churnlab.plans.profiling import churn_rows
-from churnlab.sources.model_store import load_current_model, publish_run
+from churnlab.sources.model_store import load_current_model, save_model
 from churnlab.sources.run_log import append_run, initialise_run_log, read_run_log
 from churnlab.sources.tables import ACTIVE_CUSTOMERS, TRAINING_RUNS, TRAIN_REQUESTS, new_work_path, read_table, table_path
 from churnlab.spec import CHURN, EMPTY_DATASET, ChurnError
@@ -30,35 +30,19 @@ TEST_SIZE = 0.2
 SEED = 42
 
 
-@dataclass
-class Workspace:
-    root: str
+class Workspace(NamedTuple):
+    """Where training jobs log their runs and save their models."""
+
     log_path: str
     models_dir: str
-    # Fitted objects reused within this application.
-    fills: impute.Fills | None = None
-    sizes: dict = field(default_factory=dict)
-    stats: dict = field(default_factory=dict)
-    models: dict = field(default_factory=dict)
-    published: dict = field(default_factory=dict)
-    whole_table: tuple | None = None
-
 
-_WORKSPACES: dict[tuple, Workspace] = {}
 
-
-def workspace(spark: SparkSession, data_dir: str) -> Workspace:
-    """The application's workspace for a data folder (created on first use,
-    with a run log seeded from the stored one)."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
-    ws = _WORKSPACES.get(key)
-    if ws is None:
-        root = new_work_path(spark, "workspace")
-        log = os.path.join(root, "runs")
-        initialise_run_log(read_run_log(spark, table_path(data_dir, TRAINING_RUNS)), log)
-        ws = Workspace(root, log, os.path.join(root, "models"))
-        _WORKSPACES[key] = ws
-    return ws
+def new_workspace(spark: SparkSession, data_dir: str) -> Workspace:
+    """A writable workspace in the shared folder whose log starts with the stored runs."""
+    root = new_work_path(spark, "workspace")
+    log = os.path.join(root, "runs")
+    initialise_run_log(read_run_log(spark, table_path(data_dir, TRAINING_RUNS)), log)
+    return Workspace(log, os.path.join(root, "models"))
 
 
 # --- shared preparation ---------------------------------------------------------
@@ -81,30 +65,21 @@ class Prepared:
 
 
 def labelled_filled(spark: SparkSession, data_dir: str) -> DataFrame:
-    ws = workspace(spark, data_dir)
     # Fits iterate over these rows many times: spread a narrow input over all cores.
     labelled = impute.labelled_rows(spread_if_narrow(churn_rows(spark, data_dir)))
-    if ws.fills is None:
-        if labelled.isEmpty():
-            raise ChurnError(EMPTY_DATASET, "no labelled rows to train on")
-        ws.fills = impute.compute_fills(labelled)
-    return impute.fill_gaps(labelled, ws.fills)
+    if labelled.isEmpty():
+        raise ChurnError(EMPTY_DATASET, "no labelled rows to train on")
+    return impute.fill_gaps(labelled, impute.compute_fills(labelled))
 
 
 def prepare(spark: SparkSession, data_dir: str, test_size: float = TEST_SIZE, seed: int = SEED) -> Prepared:
-    """Impute over all labelled rows, split, and fit preprocessing on train."""
-    ws = workspace(spark, data_dir)
+    """Impute over all labelled rows, split, and fit preprocessing on train.
+    The split rows are persisted; callers release them with ``assigned.unpersist``."""
     filled = labelled_filled(spark, data_dir)
-    key = (test_size, seed)
-    if key not in ws.sizes:
-        sizes = split.split_sizes(split.class_counts(filled), test_size)
-        split.check_stratifiable(sizes)
-        ws.sizes[key] = sizes
-    sizes = ws.sizes[key]
-    assigned = split.assign_split(filled, sizes, seed)
-    if key not in ws.stats:
-        ws.stats[key] = features.fit_feature_stats(assigned.where(F.col("split") == "train"))
-    return Prepared(assigned, sizes, ws.stats[key])
+    sizes = split.split_sizes(split.class_counts(filled), test_size)
+    split.check_stratifiable(sizes)
+    assigned = split.assign_split(filled, sizes, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    return Prepared(assigned, sizes, features.fit_feature_stats(assigned.where(F.col("split") == "train")))
 
 
 def evaluate(model: PipelineModel, test: DataFrame) -> dict:
@@ -125,104 +100,60 @@ RUN_RESULT_SCHEMA = (
 )
 
 
-def fresh_log(spark: SparkSession, data_dir: str) -> str:
-    """A new writable run log holding the stored runs."""
-    path = os.path.join(new_work_path(spark, "runs"), "runs")
-    initialise_run_log(read_run_log(spark, table_path(data_dir, TRAINING_RUNS)), path)
-    return path
+def fit_and_save(prepared: Prepared, config: train.TrainConfig, models_dir: str) -> tuple[str, dict]:
+    """Fit a configuration, evaluate it on the held-out side and save the model;
+    returns its path and metrics.  Nothing is logged yet."""
+    model = train.fit_model(prepared.train, config, prepared.stats, prepared.sizes.train)
+    result = evaluate(model, prepared.test)
+    result.update(n_train_rows=prepared.sizes.n_train, n_test_rows=prepared.sizes.n_test)
+    return save_model(model, models_dir), result
 
 
-def train_and_log(spark: SparkSession, data_dir: str, model_type: str | None = "logreg",
-                  hyperparameters: str | dict | None = "{}", test_size: float = TEST_SIZE,
-                  seed: int = SEED, prepared: Prepared | None = None, log_path: str | None = None) -> dict:
+def train_and_log(spark: SparkSession, data_dir: str, workspace: Workspace, model_type: str | None = "logreg",
+                  hyperparameters: str | dict | None = "{}", test_size: float = TEST_SIZE, seed: int = SEED) -> dict:
     """Train one configuration, evaluate it on the held-out side, save the model
     and append the run.  Rejections (empty input, unknown type or override)
-    happen before anything is written.  ``prepared`` lets several fits share
-    one persisted, split training table."""
-    hp_text = hyperparameters if isinstance(hyperparameters, str) else json.dumps(hyperparameters or {})
+    happen before anything is written."""
+    text = hyperparameters if isinstance(hyperparameters, str) else json.dumps(hyperparameters or {})
     config = train.parse_config(model_type, hyperparameters)
-    ws = workspace(spark, data_dir)
-    shared = prepared is not None
-    prepared = prepared or prepare(spark, data_dir, test_size, seed)
-    assigned = prepared.assigned if shared else prepared.assigned.persist(StorageLevel.MEMORY_AND_DISK)
+    prepared = prepare(spark, data_dir, test_size, seed)
     try:
-        train_rows = assigned.where(F.col("split") == "train")
-        model = train.fit_model(train_rows, config, prepared.stats, prepared.sizes.train)
-        result = evaluate(model, assigned.where(F.col("split") == "test"))
+        path, result = fit_and_save(prepared, config, workspace.models_dir)
     finally:
-        if not shared:
-            assigned.unpersist()
-    result.update(n_train_rows=prepared.sizes.n_train, n_test_rows=prepared.sizes.n_test)
-    seq, path = publish_run(spark, model, ws.models_dir, log_path or ws.log_path, config.model_type, hp_text, result)
-    ws_seq = seq
-    if log_path is not None and log_path != ws.log_path:
-        # The newest run is the current model for the application's later jobs too.
-        ws_seq = append_run(spark, ws.log_path, config.model_type, hp_text, result, path)
-    ws.models[ws_seq] = model
-    ws.published[(config.model_type, json.dumps(config.hyperparameters, sort_keys=True), test_size, seed)] = ws_seq
-    return {"run_seq": seq, "model_type": config.model_type, "hyperparameters": hp_text, **result,
-            "model_path": path}
-
-
-def _run_row(spark: SparkSession, r: dict) -> DataFrame:
-    return spark.createDataFrame(
-        [(r["run_seq"], r["model_type"], r["hyperparameters"], r["accuracy"], r["f1"], r["roc_auc"],
-          r["n_train_rows"], r["n_test_rows"])],
-        RUN_RESULT_SCHEMA,
-    )
+        prepared.assigned.unpersist()
+    seq = append_run(spark, workspace.log_path, config.model_type, text, result, path)
+    return {"run_seq": seq, "model_type": config.model_type, "hyperparameters": text, **result, "model_path": path}
 
 
-def train_churn_model(spark: SparkSession, data_dir: str, model_type: str = "logreg",
-                      hyperparameters: str = "{}", log_path: str | None = None) -> DataFrame:
+def train_churn_model(spark: SparkSession, data_dir: str, model_type: str = "logreg", hyperparameters: str = "{}",
+                      test_size: float = TEST_SIZE, seed: int = SEED, workspace: Workspace | None = None) -> DataFrame:
     """Train, evaluate, save and log one configuration; returns the logged run.
-    The run is appended to ``log_path``, by default a new log holding the
-    stored runs, so its run_seq follows the stored log."""
-    log = log_path or fresh_log(spark, data_dir)
-    return _run_row(spark, train_and_log(spark, data_dir, model_type, hyperparameters, log_path=log))
-
+    Without a workspace the run goes to a new one, after the stored runs."""
+    workspace = workspace or new_workspace(spark, data_dir)
+    r = train_and_log(spark, data_dir, workspace, model_type, hyperparameters, test_size, seed)
+    return spark.createDataFrame([tuple(r[c.split()[0]] for c in RUN_RESULT_SCHEMA.split(", "))], RUN_RESULT_SCHEMA)
 
-def current_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, int]:
-    """The workspace's current model, training the default configuration first
-    when no run of this application has published one."""
-    ws = workspace(spark, data_dir)
-    if not ws.published:
-        train_and_log(spark, data_dir)
-    model, row = load_current_model(spark, ws.log_path)
-    return model, row["run_seq"]
 
+# --- whole-table logistic regression ----------------------------------------------
 
-def default_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The in-memory default logistic regression of the workspace (trained and
-    published on first use)."""
-    ws = workspace(spark, data_dir)
-    key = ("logreg", "{}", TEST_SIZE, SEED)
-    if key not in ws.published:
-        train_and_log(spark, data_dir)
-    return ws.models[ws.published[key]]
-
+def whole_table_logreg(spark: SparkSession, data_dir: str, c: float = 1.0,
+                       class_weight: str | dict | None = None) -> tuple[PipelineModel, features.FeatureStats]:
+    """Logistic regression fitted on every gap-filled labelled row, with scaling
+    and categories from the same rows."""
+    filled = labelled_filled(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stats = features.fit_feature_stats(filled)
+        config = train.parse_config("logreg", {"C": c, "class_weight": class_weight})
+        return train.fit_model(filled, config, stats, split.class_counts(filled)), stats
+    finally:
+        filled.unpersist()
 
-# --- whole-table logistic regression ----------------------------------------------
 
-def whole_table_logreg(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, features.FeatureStats]:
-    """Default logistic regression fitted on every gap-filled labelled row,
-    with scaling and categories from the same rows."""
-    ws = workspace(spark, data_dir)
-    if ws.whole_table is None:
-        filled = labelled_filled(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            stats = features.filled_table_stats(filled, ws.fills)
-            counts = split.class_counts(filled)
-            model = train.fit_model(filled, train.TrainConfig(), stats, counts)
-        finally:
-            filled.unpersist()
-        ws.whole_table = (model, stats)
-    return ws.whole_table
-
-
-def train_logreg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coefficients of the L2 logistic regression (C = 1) fitted on all
-    gap-filled training rows: intercept first, then vector order."""
-    model, stats = whole_table_logreg(spark, data_dir)
+def train_logreg(spark: SparkSession, data_dir: str, c: float = 1.0,
+                 class_weight: str | dict | None = None) -> DataFrame:
+    """Coefficients of the L2 logistic regression fitted on all gap-filled
+    training rows: intercept first, then vector order."""
+    model, stats = whole_table_logreg(spark, data_dir, c, class_weight)
     return spark.createDataFrame(train.logreg_coefficients(model, stats),
                                  "position int, name string, coefficient double")
 
@@ -269,8 +200,8 @@ def top_risk_customers(spark: SparkSession, data_dir: str, k: int = 100) -> Data
 
 def held_out_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-side customers ranked by the default model trained on the other side."""
-    model = default_model(spark, data_dir)
     prepared = prepare(spark, data_dir)
+    model = train.fit_model(prepared.train, train.TrainConfig(), prepared.stats, prepared.sizes.train)
     scored = score.score(model, prepared.test, ("record_id", "customer_id", "churn"))
     ranked = score.rank_by_probability(scored)
     return ranked.select("record_id", "customer_id", "churn", round4("prob_1").alias("prob_1"),
@@ -283,13 +214,11 @@ def train_random_forest(spark: SparkSession, data_dir: str, n_estimators: int =
     hp = {"n_estimators": n_estimators, "max_depth": max_depth, "random_state": seed}
     config = train.parse_config("random_forest", hp)
     prepared = prepare(spark, data_dir)
-    assigned = prepared.assigned.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = train.fit_model(assigned.where(F.col("split") == "train"), config, prepared.stats,
-                                prepared.sizes.train)
-        m = evaluate(model, assigned.where(F.col("split") == "test"))
+        model = train.fit_model(prepared.train, config, prepared.stats, prepared.sizes.train)
+        m = evaluate(model, prepared.test)
     finally:
-        assigned.unpersist()
+        prepared.assigned.unpersist()
     return spark.createDataFrame(
         [(prepared.sizes.n_train, prepared.sizes.n_test, m["accuracy"], m["f1"], m["roc_auc"])],
         "n_train_rows bigint, n_test_rows bigint, accuracy double, f1 double, roc_auc double",
@@ -298,10 +227,11 @@ def train_random_forest(spark: SparkSession, data_dir: str, n_estimators: int =
 
 # --- scoring with the current model ---------------------------------------------------
 
-def score_active_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score every scorable current customer with the current model; rejected
-    customers (a feature null or NaN) are written aside with their fields."""
-    model, _ = current_model(spark, data_dir)
+def score_active_customers(spark: SparkSession, data_dir: str, log_path: str, out_dir: str | None = None) -> DataFrame:
+    """Score every scorable current customer with the newest model of a run log;
+    rejected customers (a feature null or NaN) are written aside with their fields.
+    Fails with ``model_not_trained`` when the log has no usable run."""
+    model, _ = load_current_model(spark, log_path)
     out = out_dir or new_work_path(spark, "scores")
     valid, rejected = valid_active(spark, data_dir)
     rejected.write.mode("errorifexists").parquet(os.path.join(out, "rejected"))
@@ -314,12 +244,12 @@ def score_active_customers(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the current model in a new session and score the scorable current
-    customers with it, without refitting."""
-    current_model(spark, data_dir)
-    ws = workspace(spark, data_dir)
+    """Train the default model, load it in a new session and score the scorable
+    current customers with it, without refitting."""
+    workspace = new_workspace(spark, data_dir)
+    train_and_log(spark, data_dir, workspace)
     fresh = spark.newSession()
-    loaded, _ = load_current_model(fresh, ws.log_path)
+    loaded, _ = load_current_model(fresh, workspace.log_path)
     valid, _ = valid_active(fresh, data_dir)
     return score.score(loaded, valid, ("customer_id",)).select("customer_id", "prediction", "prob_1")
 
@@ -370,48 +300,44 @@ def validate_train_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_train_requests(read_table(spark, data_dir, TRAIN_REQUESTS)).select("config_id", "status", "model_type")
 
 
-def train_from_requests(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
-    """Train each valid submitted configuration in submission order, logging
-    successful runs; failures report their code and log nothing.
+#: Configurations fitted at the same time; each fit is a series of small jobs.
+PARALLEL_FITS = 4
+
+
+def train_from_requests(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """Train each valid submitted configuration, logging successful runs in
+    submission order; failures report their code and log nothing.
 
-    The configurations are a small control table (one row per request), so
-    they are walked in order on the driver; each fit is a distributed job over
-    the shared, imputed and split training rows.
+    The configurations are a small control table (one row per request).  A few are
+    fitted at a time over the same split training rows, and a model is released as
+    soon as it is saved.
     """
     checked = check_train_requests(read_table(spark, data_dir, TRAIN_REQUESTS))
     configs = checked.orderBy("submitted_at", "config_id").collect()
+    workspace = workspace or new_workspace(spark, data_dir)
     out = []
-    shared = None
-    if any(c["status"] == "valid" for c in configs):
-        shared = prepare(spark, data_dir)
-        shared.assigned = shared.assigned.persist(StorageLevel.MEMORY_AND_DISK)
-    log = log_path or fresh_log(spark, data_dir)
-    try:
-        _train_each(spark, data_dir, configs, out, shared, log)
-    finally:
-        if shared is not None:
-            shared.assigned.unpersist()
-    return spark.createDataFrame(
-        out,
-        "config_id bigint, status string, run_seq bigint, model_type string, hyperparameters string, "
-        "accuracy double, f1 double, roc_auc double, n_train_rows bigint, n_test_rows bigint",
-    )
-
+    prepared = prepare(spark, data_dir) if any(c["status"] == "valid" for c in configs) else None
 
-def _train_each(spark: SparkSession, data_dir: str, configs: list, out: list, shared: Prepared | None,
-                log_path: str) -> None:
-    for c in configs:
-        if c["status"] != "valid":
-            out.append((c["config_id"], c["status"]) + (None,) * 8)
-            continue
-        body = json.loads(c["body"])
-        hp_obj = body.get("hyperparameters", {})
-        hp_text = json.dumps(hp_obj) if "hyperparameters" in body else "{}"
+    def fitted(body: dict) -> tuple[str, dict] | ChurnError:
         try:
-            r = train_and_log(spark, data_dir, body.get("model_type", "logreg"), hp_obj, prepared=shared,
-                              log_path=log_path)
+            config = train.parse_config(body.get("model_type", "logreg"), body.get("hyperparameters", {}))
+            return fit_and_save(prepared, config, workspace.models_dir)
         except ChurnError as e:
-            out.append((c["config_id"], e.code) + (None,) * 8)
-            continue
-        out.append((c["config_id"], "trained", r["run_seq"], r["model_type"], hp_text, r["accuracy"], r["f1"],
-                    r["roc_auc"], r["n_train_rows"], r["n_test_rows"]))
+            return e
+
+    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+        bodies = [json.loads(c["body"]) if c["status"] == "valid" else None for c in configs]
+        fits = [pool.submit(fitted, body) if body is not None else None for body in bodies]
+        for c, body, fit in zip(configs, bodies, fits, strict=True):
+            done = fit.result() if fit else None
+            if not isinstance(done, tuple):
+                out.append((c["config_id"], done.code if done else c["status"]) + (None,) * 8)
+                continue
+            path, m = done
+            model_type, text = body.get("model_type", "logreg"), json.dumps(body.get("hyperparameters", {}))
+            seq = append_run(spark, workspace.log_path, model_type, text, m, path)
+            out.append((c["config_id"], "trained", seq, model_type, text, m["accuracy"], m["f1"], m["roc_auc"],
+                        m["n_train_rows"], m["n_test_rows"]))
+    if prepared:
+        prepared.assigned.unpersist()
+    return spark.createDataFrame(out, f"config_id bigint, status string, {RUN_RESULT_SCHEMA}")

@@ -177,8 +177,8 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median fill value and gap count per numeric feature."""
-    fills = impute.compute_fills(_labelled(spark, data_dir))
-    rows = [(c, float(fills.medians[c]), int(fills.median_missing[c])) for c in NUMERIC]
+    medians, missing = impute.median_fills(_labelled(spark, data_dir))
+    rows = [(c, float(medians[c]), int(missing[c])) for c in NUMERIC]
     return spark.createDataFrame(rows, "column string, fill double, n_missing bigint")
 
 
@@ -190,8 +190,8 @@ SELECT "column", median(value) AS fill, count(*) - count(value) AS n_missing FRO
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent stored value, its count and the gap count per categorical."""
-    fills = impute.compute_fills(_labelled(spark, data_dir))
-    rows = [(c, fills.modes[c], int(fills.mode_counts[c]), int(fills.mode_missing[c])) for c in CATEGORICAL]
+    modes, counts, missing = impute.mode_fills(_labelled(spark, data_dir))
+    rows = [(c, modes[c], int(counts[c]), int(missing[c])) for c in CATEGORICAL]
     return spark.createDataFrame(rows, "column string, fill string, n bigint, n_missing bigint")
 
 

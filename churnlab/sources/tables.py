@@ -29,13 +29,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints, models and written tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).  A
-    session without one, such as a local test session, gets a fresh folder of
-    its own, which is then registered as the checkpoint folder.
+    local session without one gets a fresh folder of its own; on a cluster, where
+    executors could not see it, a missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if current:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(current)
         return current.removeprefix("file:")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="churnlab-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().removeprefix("file:")

@@ -63,17 +63,13 @@ def test_exact_auc_and_curve_match_brute_force_with_many_buckets(spark, monkeypa
     monkeypatch.setattr(ordered, "KEYS_PER_BUCKET", 9)
     got = metrics.roc_auc(df, rounded=False).first()["roc_auc"]
     assert got == pytest.approx(brute_auc(rows), abs=1e-12)
-    got = metrics.roc_auc(df, rounded=False, local_rows=0).first()["roc_auc"]
-    assert got == pytest.approx(brute_auc(rows), abs=1e-12)
-    for local_rows in (0, 100_000):
-        by_region = {r["region"]: r["roc_auc"]
-                     for r in metrics.metrics_by_group(df, ["region"], local_rows=local_rows).collect()}
-        for g in ("a", None):
-            sub = [r for r in rows if r[3] == g]
-            assert by_region[g] == pytest.approx(round(brute_auc(sub) + 1e-12, 4), abs=1e-4)
+    by_region = {r["region"]: r["roc_auc"] for r in metrics.metrics_by_group(df, ["region"]).collect()}
+    for g in ("a", None):
+        sub = [r for r in rows if r[3] == g]
+        assert by_region[g] == pytest.approx(round(brute_auc(sub) + 1e-12, 4), abs=1e-4)
     pos = sum(1 for r in rows if r[0] == 1)
     neg = len(rows) - pos
-    curves = metrics.roc_curve(df, score="score").collect() + metrics.roc_curve(df, score="score", local_rows=0).collect()
+    curves = metrics.roc_curve(df, score="score").collect()
     for r in curves:
         t = r["threshold"]
         assert r["tpr"] == pytest.approx(sum(1 for y, _, s, _ in rows if y == 1 and s >= t) / pos)
@@ -89,10 +85,9 @@ def test_binned_auc_is_close_to_exact(spark):
     assert approx["n_pos"] + approx["n_neg"] == 2000
 
 
-@pytest.mark.parametrize("local_rows", [0, 100_000])
-def test_rank_by_probability_shares_ties(spark, local_rows):
+def test_rank_by_probability_shares_ties(spark):
     from churnlab.operators.score import rank_by_probability
 
     df = spark.createDataFrame([(1, 0.9), (2, 0.5), (3, 0.9), (4, 0.1), (5, 0.5)], "id long, prob_1 double")
-    got = {r["id"]: r["rank"] for r in rank_by_probability(df, local_rows=local_rows).collect()}
+    got = {r["id"]: r["rank"] for r in rank_by_probability(df).collect()}
     assert got == {1: 1, 3: 1, 2: 3, 5: 3, 4: 5}

@@ -21,15 +21,13 @@ def test_running_totals_match_brute_force_across_buckets(spark):
         assert r["v_before"] == want
 
 
-@pytest.mark.parametrize("local_rows", [0, 100_000])
-def test_exact_median_matches_numpy(spark, local_rows):
+def test_exact_median_matches_numpy(spark):
     rng = random.Random(5)
     rows = [("x", float(rng.randint(0, 50))) for _ in range(101)]
     rows += [("y", rng.random()) for _ in range(64)]  # even count
     rows += [("z", 7.0)]
     df = spark.createDataFrame(rows, "c string, value double")
-    got = {r["c"]: r["value"] for r in exact_quantile_values(df, "c", "value", 0.5, keys_per_bucket=5,
-                                                              local_rows=local_rows).collect()}
+    got = {r["c"]: r["value"] for r in exact_quantile_values(df, "c", "value", 0.5, keys_per_bucket=5).collect()}
     for c in "xyz":
         assert got[c] == pytest.approx(float(np.median([v for g, v in rows if g == c])), abs=1e-12)
 
@@ -37,4 +35,4 @@ def test_exact_median_matches_numpy(spark, local_rows):
 def test_median_of_one_to_four_is_two_and_a_half(spark):
     df = spark.createDataFrame([("c", float(v)) for v in (1, 2, 3, 4)], "c string, value double")
     assert exact_quantile_values(df, "c", "value").first()["value"] == 2.5
-    assert exact_quantile_values(df, "c", "value", local_rows=0, keys_per_bucket=1).first()["value"] == 2.5
+    assert exact_quantile_values(df, "c", "value", keys_per_bucket=1).first()["value"] == 2.5

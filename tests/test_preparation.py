@@ -89,27 +89,10 @@ def test_constant_column_is_divided_by_one(spark):
     assert features.fit_feature_stats(df, ONE).stds["x"] == 1.0
 
 
-def test_histogram_and_distributed_statistics_agree(spark, monkeypatch):
-    import random
-
-    rng = random.Random(9)
-    rows = [(i, rng.choice([None, float("nan"), rng.random() * 10]), rng.choice([None, "a", "b", "", "B "]),
-             rng.randint(0, 1)) for i in range(400)]
-    df = spark.createDataFrame(rows, "id long, x double, c string, y long")
-    local = impute.compute_fills(df, ONE)
-    filled = impute.fill_gaps(df, local, ONE)
-    via_counts = features.filled_table_stats(filled, local, ONE)
-    import churnlab.operators.histogram as histogram
-
-    monkeypatch.setattr(histogram, "value_histogram", lambda *a, **k: None)
-    monkeypatch.setattr(impute, "value_histogram", lambda *a, **k: None)
-    dist = impute.compute_fills(df, ONE)
-    assert (dist.medians, dist.median_missing, dist.modes, dist.mode_counts, dist.mode_missing) == (
-        local.medians, local.median_missing, local.modes, local.mode_counts, local.mode_missing)
-    direct = features.fit_feature_stats(filled, ONE)
-    assert direct.categories == via_counts.categories
-    assert direct.means["x"] == pytest.approx(via_counts.means["x"], rel=1e-12)
-    assert direct.stds["x"] == pytest.approx(via_counts.stds["x"], rel=1e-12)
+def test_constant_column_scales_to_zero(spark):
+    # The mean of 29 times 9.99 is off by a rounding error, which must not become a deviation.
+    df = spark.createDataFrame([(i, 9.99, "a", 0) for i in range(29)], "id long, x double, c string, y long")
+    assert features.fit_feature_stats(df, ONE).stds["x"] == 1.0
 
 
 def test_align_features_keeps_model_order(spark):

@@ -68,8 +68,8 @@ def test_balanced_weights_equalise_label_totals():
 
 
 def test_train_publish_reload_and_score(spark, small):
-    run = modelling.train_and_log(spark, small)
-    ws = modelling.workspace(spark, small)
+    ws = modelling.new_workspace(spark, small)
+    run = modelling.train_and_log(spark, small, ws)
     runs = read_run_log(spark, ws.log_path)
     assert run["run_seq"] == runs.agg(F.max("run_seq")).first()[0]
     assert 0 <= run["accuracy"] <= 1 and 0 <= run["f1"] <= 1 and run["roc_auc"] > 0.74
@@ -78,14 +78,14 @@ def test_train_publish_reload_and_score(spark, small):
     # A rejected run logs nothing.
     before = runs.count()
     with pytest.raises(ChurnError):
-        modelling.train_and_log(spark, small, "logreg", {"max_iterations": 3})
+        modelling.train_and_log(spark, small, ws, "logreg", {"max_iterations": 3})
     assert read_run_log(spark, ws.log_path).count() == before
-    # Reloaded model scores equal in-memory scores on any partitioning.
+    # A reloaded model gives the same scores on any partitioning.
     loaded, row = load_current_model(spark.newSession(), ws.log_path)
     valid, _ = modelling.valid_active(spark, small)
     from churnlab.operators import score
 
-    a = {r["customer_id"]: r["prob_1"] for r in score.score(ws.models[run["run_seq"]], valid, ("customer_id",)).collect()}
+    a = {r["customer_id"]: r["prob_1"] for r in score.score(load_current_model(spark, ws.log_path)[0], valid, ("customer_id",)).collect()}
     b = {r["customer_id"]: r["prob_1"] for r in score.score(loaded, valid.repartition(5), ("customer_id",)).collect()}
     assert a == b and len(a) > 0
 
@@ -114,19 +114,35 @@ def test_forest_is_repeatable_and_useful(spark, small):
 
 def test_logged_run_follows_the_stored_log(spark, small):
     stored = read_run_log(spark, os.path.join(small, "training_runs.parquet")).agg(F.max("run_seq")).first()[0]
-    modelling.current_model(spark, small)  # another job may already have published a run
     first = modelling.train_churn_model(spark, small).first()
     second = modelling.train_churn_model(spark, small).first()
     assert first["run_seq"] == second["run_seq"] == stored + 1
     assert first["roc_auc"] == second["roc_auc"]
 
 
-def test_scoring_after_other_fits_uses_a_published_model(spark):
+def test_scoring_needs_a_trained_model(spark):
     folder = os.path.join(data_root(), "sf0.001")
-    modelling._WORKSPACES.clear()
-    modelling.train_logreg(spark, folder)
-    modelling.train_churn_model(spark, folder)
-    assert modelling.score_active_customers(spark, folder).count() > 0
+    workspace = modelling.new_workspace(spark, folder)  # the stored runs' models are not here
+    with pytest.raises(ChurnError) as e:
+        modelling.score_active_customers(spark, folder, workspace.log_path)
+    assert e.value.code == "model_not_trained"
+    modelling.train_churn_model(spark, folder, workspace=workspace)
+    valid, _ = modelling.valid_active(spark, folder)
+    assert modelling.score_active_customers(spark, folder, workspace.log_path).count() == valid.count()
+
+
+def test_training_follows_a_grown_table(spark, tmp_path):
+    source = os.path.join(data_root(), "sf0.001")
+    rows = spark.read.parquet(os.path.join(source, "churn_rows.parquet"))
+    spark.read.parquet(os.path.join(source, "training_runs.parquet")).write.parquet(str(tmp_path / "training_runs.parquet"))
+    table = str(tmp_path / "churn_rows.parquet")
+    rows.write.parquet(table)
+    before = modelling.train_churn_model(spark, str(tmp_path), test_size=0.25, seed=3).first()
+    rows.withColumn("record_id", F.col("record_id") + 10**9).write.mode("append").parquet(table)
+    after = modelling.train_churn_model(spark, str(tmp_path), test_size=0.25, seed=3).first()
+    total = rows.where("churn is not null").count()
+    assert before["n_train_rows"] + before["n_test_rows"] == total
+    assert after["n_test_rows"] == -(-2 * total // 4) and after["n_train_rows"] == 2 * total - after["n_test_rows"]
 
 
 def test_submitted_configurations_train_in_order(spark, tmp_path):
@@ -142,6 +158,7 @@ def test_submitted_configurations_train_in_order(spark, tmp_path):
         (1, "2026-01-01 00:00:00", '{"model_type": "boosting"}'),
         (2, "2026-01-02 00:00:00", '{"hyperparameters": {"learning_rate": 0.1}}'),
         (4, "2026-01-04 00:00:00", "{}"),
+        (6, "2026-01-06 00:00:00", '{"hyperparameters": {"C": null}}'),
         (5, "2026-01-05 00:00:00", "[]"),
     ]
     spark.createDataFrame(bodies, "config_id long, submitted_at string, body string").select(
@@ -150,7 +167,7 @@ def test_submitted_configurations_train_in_order(spark, tmp_path):
     stored = read_run_log(spark, str(folder / "training_runs.parquet")).agg(F.max("run_seq")).first()[0]
     out = {r["config_id"]: r for r in modelling.train_from_requests(spark, str(folder)).collect()}
     assert {k: v["status"] for k, v in out.items()} == {
-        1: "validation_error", 2: "data_error", 3: "trained", 4: "trained", 5: "validation_error"}
+        1: "validation_error", 2: "data_error", 3: "trained", 4: "trained", 5: "validation_error", 6: "data_error"}
     assert (out[3]["run_seq"], out[4]["run_seq"]) == (stored + 1, stored + 2)
     assert out[3]["hyperparameters"] == '{"C": 0.5}' and out[4]["hyperparameters"] == "{}"
     assert out[2]["run_seq"] is None and out[4]["model_type"] == "logreg"
