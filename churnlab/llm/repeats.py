@@ -192,6 +192,8 @@ def repeated_windows(rows: DataFrame, kind: Kind, index: Callable[[DataFrame, Da
     and the stretches whose landmark has different stretches; it returns
     landmark, content and ``earlier``, the runs of windows in a stretch that first occur in another one.
     """
+    if kind.window < 2:
+        raise ValueError("a window needs two units or more")
     texts = rows.select("row_key", "id", "body")
     found = texts.mapInArrow(_stretches(kind), STRETCH)
     often = stored(found.groupBy("landmark").count().where("count > 1").select("landmark"), "landmarks")
@@ -261,12 +263,13 @@ def expanded(start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.arange(len(run)) - np.repeat(np.cumsum(size) - size, size) + start[run], run
 
 
-WINDOWS = "w1 long, w2 long, head long, tail long, id long, at int, landmark long, content long, o int"
+WINDOWS = "head long, tail long, id long, at int, landmark long, content long, o int"
 
 
 def windows_of(kind: Kind) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A row for each window of the listed stretches: its two hashes, those of all
-    but its last and all but its first unit, and its places in text and stretch."""
+    """A row for each window of the listed stretches: the hashes of all but its last
+    and of all but its first unit, which together identify it, and its places in
+    text and stretch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -276,8 +279,6 @@ def windows_of(kind: Kind) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
             row, sums = parts.row[part], Rolling(values)
             yield pa.record_batch(
                 [
-                    _signed(sums.of(place, place + kind.window)),
-                    _signed(Rolling(values, 1).of(place, place + kind.window)),
                     _signed(sums.of(place, place + kind.window - 1)),
                     _signed(sums.of(place + 1, place + kind.window)),
                     pa.array(batch.column("id").to_numpy()[row]),

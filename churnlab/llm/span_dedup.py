@@ -21,13 +21,13 @@ from churnlab.llm.repeats import WINDOWS, Kind, contested_texts, merged, repeate
 
 
 def compacted_paths(windows: DataFrame) -> DataFrame:
-    """w1, w2 of each window that several documents hold, its first place (id0, at0)
+    """head, tail of each window that several documents hold, its first place (id0, at0)
     and the place in that document where its unbranched path begins (path)."""
-    edges = windows.groupBy("w1", "w2", "head", "tail").agg(
+    edges = windows.groupBy("head", "tail").agg(
         F.min(F.struct("id", "at")).alias("source"), F.max("id").alias("last_id")
     )
     edges = stored(
-        edges.where("source.id < last_id").select("w1", "w2", "head", "tail", "source.id", "source.at"), "edges"
+        edges.where("source.id < last_id").select("head", "tail", "source.id", "source.at"), "edges"
     )
     leaving = edges.groupBy(F.col("head").alias("node")).count().where("count = 1").select("node")
     entering = edges.groupBy(F.col("tail").alias("node")).agg(
@@ -40,7 +40,7 @@ def compacted_paths(windows: DataFrame) -> DataFrame:
         edges.join(before, edges["head"] == before["node"], "left")
         .withColumn("begin", F.when(F.coalesce(follows, F.lit(False)), None).otherwise(F.col("at")))
         .select(
-            "w1", "w2", F.col("id").alias("id0"), F.col("at").alias("at0"),
+            "head", "tail", F.col("id").alias("id0"), F.col("at").alias("at0"),
             F.last("begin", ignorenulls=True).over(in_source).alias("path"),
         )
     )
@@ -48,7 +48,7 @@ def compacted_paths(windows: DataFrame) -> DataFrame:
 
 def _spans_by_path(windows: DataFrame) -> DataFrame:
     """Runs of windows in each stretch that an earlier document holds."""
-    on_path = windows.join(compacted_paths(windows), ["w1", "w2"]).where("id0 < id")
+    on_path = windows.join(compacted_paths(windows), ["head", "tail"]).where("id0 < id")
     spans = on_path.groupBy("landmark", "content", "id0", "path", (F.col("at0") - F.col("o")).alias("step")).agg(
         F.min("o").alias("a"), (F.max("o") + 1).alias("b")
     )

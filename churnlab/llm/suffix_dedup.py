@@ -173,8 +173,8 @@ def _indexed(length: int):
 def by_window_hash(texts: DataFrame, stretches: DataFrame, kind: Kind) -> DataFrame:
     """The same runs from grouping single windows by their hash, for landmarks with very many variants."""
     windows = contested_texts(texts, stretches, windows_of(kind), WINDOWS)
-    first = windows.groupBy("w1", "w2").agg(F.min(F.struct("id", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
-    late = windows.join(first.where("n > 1"), ["w1", "w2"]).where(F.struct("id", "at") > F.col("first"))
+    first = windows.groupBy("head", "tail").agg(F.min(F.struct("id", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
+    late = windows.join(first.where("n > 1"), ["head", "tail"]).where(F.struct("id", "at") > F.col("first"))
     return late.groupBy("landmark", "content").agg(
         F.transform(F.collect_set("o"), lambda o: F.struct(o.alias("a"), (o + 1).alias("b"))).alias("earlier")
     )
