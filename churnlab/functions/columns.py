@@ -40,11 +40,6 @@ def failing_fields(names: Iterable[str], doubles: Iterable[str]) -> Column:
     ).cast("array<string>")
 
 
-def safe_ratio(num: Column, den: Column) -> Column:
-    """num / den as a double, null when den is 0."""
-    return F.when(den != 0, num.cast("double") / den.cast("double"))
-
-
 def computed_once(df):
     """Re-emit the rows through a generator so that a later filter on these
     columns is not pushed below (and re-evaluated inside) the expressions that
