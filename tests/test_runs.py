@@ -58,6 +58,8 @@ def test_rank_by_auc(spark, log):
     ('{"min_samples_leaf": 5,  "n_estimators": 50}', '{"min_samples_leaf":5,"n_estimators":50}'),
     ("{}", "{}"),
     ('{"a b": "x, y", "A": true}', '{"A":true,"a b":"x, y"}'),
+    ('{"class_weight": {"1": 2.50, "0": 1.0}, "C": 1.0}', '{"C":1.0,"class_weight":{"1":2.50,"0":1.0}}'),
+    ('{"b": [1.0, {"x": "a, } b"}], "a": null}', '{"a":null,"b":[1.0,{"x":"a, } b"}]}'),
     ("[1]", None),
     ("{bad", None),
 ])
