@@ -70,14 +70,21 @@ class Encoder:
         """The best segmentation; a character without a piece costs more than any piece."""
         best, back = [0.0] + [-np.inf] * len(text), [(1, -1)] * (len(text) + 1)
         settled = 0
-        for last, (size, piece, score) in self.automaton.iter(text):
-            while settled < last:  # places that no later piece can end at
+
+        def settle(place: int) -> None:
+            """Places up to this one, where no later piece ends, may do better with a character of no piece."""
+            nonlocal settled
+            while settled < place:
                 settled += 1
                 if best[settled - 1] + self.missing > best[settled]:
-                    best[settled] = best[settled - 1] + self.missing
+                    best[settled], back[settled] = best[settled - 1] + self.missing, (1, -1)
+
+        for last, (size, piece, score) in self.automaton.iter(text):
+            settle(last)
             total = best[last + 1 - size] + score
             if total > best[last + 1]:
                 best[last + 1], back[last + 1] = total, (size, piece)
+        settle(len(text))
         at, out = len(text), []
         while at:
             size, piece = back[at]

@@ -35,6 +35,14 @@ def test_best_total_score(vocabulary):
         assert sum(by_id[i] for i in ids) == best(word)
 
 
+def test_character_without_piece_may_beat_a_piece():
+    # "abc" is best as "ab" and a character of no piece: "bc" needs "a", which costs far more.
+    pieces = [("a", 300, -100.0), ("ab", 301, -1.0), ("bc", 302, -50.0)]
+    encoder = codec.Encoder(codec.Vocabulary(pieces, list(range(256)), []))
+    assert encoder.word("abc") == [301, ord("c")]
+    assert encoder.word("abca") == [301, ord("c"), 300]
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text(max_size=60))
 def test_round_trip(vocabulary, text):
