@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlab.llm.docs import flat_bytes, keyed, slices
+from churnlab.llm.docs import flat_bytes, keyed, sampled, slices
 from churnlab.llm.repeats import Rolling, folded_bytes, word_places
 
 #: Documents of each kind, positive and unlabelled, that a fit uses at most.
@@ -103,11 +103,9 @@ def _with_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch([lists], ["x"])
 
 
-def _sampled(rows: DataFrame, most: int) -> np.ndarray:
+def _sample_features(rows: DataFrame, most: int) -> np.ndarray:
     """Features of at most about ``most`` rows, chosen by a hash of their key."""
-    share = min(1.0, most / max(1, rows.count()))
-    chosen = rows.where(F.pmod(F.xxhash64("row_key", F.lit("fit")), F.lit(1_000_000)) < int(share * 1_000_000))
-    found = chosen.select("body").mapInArrow(_with_features, "x array<double>").toArrow().column("x").combine_chunks()
+    found = sampled(rows, most, rows.count()).select("body").mapInArrow(_with_features, "x array<double>").toArrow().column("x").combine_chunks()
     return found.flatten().to_numpy(zero_copy_only=False).reshape(-1, FEATURES)
 
 
@@ -121,8 +119,8 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS) -> Mod
     total, good = judged.agg(F.count(F.lit(1)), F.coalesce(F.sum("quality"), F.lit(0))).first()
     rows = keyed(docs).select("row_key", "id", "body")
     trusted = judged.where("quality = 1").select(F.col("doc_id").alias("id"))
-    positive = _sampled(rows.join(trusted, "id", "left_semi"), most_rows)
-    unlabelled = _sampled(rows, most_rows)
+    positive = _sample_features(rows.join(trusted, "id", "left_semi"), most_rows)
+    unlabelled = _sample_features(rows, most_rows)
     if not len(positive):
         return None
     return fit(positive, unlabelled, min(0.99, good / total))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlab.llm.docs import flat_bytes, keyed, slices, stored
+from churnlab.llm.docs import flat_bytes, keyed, sampled, slices, stored
 from churnlab.llm.repeats import Rolling, folded_bytes, mixed, names
 
 DISCOUNT = 0.75
@@ -77,7 +77,7 @@ def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _followed(own: np.ndarray):
-    """Distinct pairs of a word and its predecessor: for the listed words, and their number bound for all."""
+    """Distinct pairs of a word and its predecessor; words that are not listed share the number 0."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -85,12 +85,9 @@ def _followed(own: np.ndarray):
             inner = np.ones(len(words), dtype=bool)
             inner[bounds[:-1][bounds[:-1] < len(words)]] = False
             at = np.flatnonzero(inner)
-            pair = mixed(words[at] ^ mixed(words[at - 1] + np.uint64(1)))
-            # Of pairs with other words every 64th is counted, which only scales their sum.
-            listed = np.isin(words[at], own)
-            keep = listed | (pair % np.uint64(64) == 0)
-            pair, first = np.unique(pair[keep], return_index=True)
-            word = np.where(listed[keep], words[at][keep], np.uint64(0))[first]
+            pair, first = np.unique(mixed(words[at] ^ mixed(words[at - 1] + np.uint64(1))), return_index=True)
+            word = words[at][first]
+            word = np.where(np.isin(word, own), word, np.uint64(0))
             yield pa.record_batch([pa.array(word.view(np.int64)), pa.array(pair.view(np.int64))], ["word", "pair"])
 
     return run
@@ -144,7 +141,7 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS) -> Mod
     word = own["word"].to_numpy(np.int64).view(np.uint64)
     pairs = rows.select("body").mapInArrow(_followed(word), "word long, pair long").distinct()
     followed = {r.word: r.n for r in pairs.groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect()}
-    every = 64 * followed.get(0, 0) + sum(n for w, n in followed.items() if w)
+    every = sum(followed.values())
     backoff = np.array([followed.get(w, 0) for w in own["word"]]) / max(1, every)
 
     mass = []
@@ -156,13 +153,11 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS) -> Mod
     order = np.argsort(word)
     model = Model(word[order], np.log(mass[1] / mass[0])[order], other)
 
-    chosen = marked.where(F.pmod(F.xxhash64("row_key", F.lit("fit")), F.lit(1_000_000)) < int(min(1.0, most_rows / total) * 1_000_000))
-
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             yield pa.record_batch([pa.array(_difference(model, batch.column("body"))), batch.column("toxic")], ["x", "toxic"])
 
-    sample = chosen.select("body", F.col("toxic").cast("double").alias("toxic")).mapInArrow(compared, "x double, toxic double").toPandas()
+    sample = sampled(marked, most_rows, total).select("body", F.col("toxic").cast("double").alias("toxic")).mapInArrow(compared, "x double, toxic double").toPandas()
     return _calibrated(model, sample["x"].to_numpy(), sample["toxic"].to_numpy())
 
 

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from churnlab.llm import quality_classifier, queries, toxicity
+from churnlab.llm import docs, quality_classifier, queries, toxicity
 
 
 @pytest.fixture(scope="module")
@@ -49,3 +49,9 @@ def test_without_rows_or_labels(spark):
     assert [r.score for r in toxicity.score_toxicity(df, None).collect()] == [0.0, 0.0]
     assert [r.score for r in quality_classifier.score_quality(df, None).collect()] == [0.5, 0.5]
     assert toxicity.train(df.limit(0), none) is None
+
+
+def test_samples_stay_near_their_size_among_any_number_of_rows(spark):
+    rows = spark.range(20_000).select(F.xxhash64("id").alias("row_key"))
+    assert docs.sampled(rows, 30_000, 20_000).count() == 20_000
+    assert 400 < docs.sampled(rows, 500, 20_000).count() < 600
