@@ -76,8 +76,8 @@ def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch([pa.array(c) for c in columns], names(COUNTS))
 
 
-def _followed(own: np.ndarray):
-    """Distinct pairs of a word and its predecessor; words that are not listed share the number 0."""
+def _followed(own: np.ndarray | None = None):
+    """Pairs of a word and its predecessor, each once a batch; with ``own``, of its words only."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -87,7 +87,9 @@ def _followed(own: np.ndarray):
             at = np.flatnonzero(inner)
             pair, first = np.unique(mixed(words[at] ^ mixed(words[at - 1] + np.uint64(1))), return_index=True)
             word = words[at][first]
-            word = np.where(np.isin(word, own), word, np.uint64(0))
+            if own is not None:
+                listed = np.isin(word, own)
+                word, pair = word[listed], pair[listed]
             yield pa.record_batch([pa.array(word.view(np.int64)), pa.array(pair.view(np.int64))], ["word", "pair"])
 
     return run
@@ -141,7 +143,8 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS) -> Mod
     word = own["word"].to_numpy(np.int64).view(np.uint64)
     pairs = rows.select("body").mapInArrow(_followed(word), "word long, pair long").distinct()
     followed = {r.word: r.n for r in pairs.groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect()}
-    every = sum(followed.values())
+    # The number of all pairs only scales the backoff: a sketch over all of them tells it within about 1 %.
+    every = rows.select("body").mapInArrow(_followed(), "word long, pair long").agg(F.approx_count_distinct("pair", 0.01)).first()[0]
     backoff = np.array([followed.get(w, 0) for w in own["word"]]) / max(1, every)
 
     mass = []
