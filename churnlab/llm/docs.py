@@ -48,10 +48,10 @@ def stored(df: DataFrame, kind: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def sampled(rows: DataFrame, most: int, count: int) -> DataFrame:
-    """About ``most`` of the ``count`` rows, chosen by a hash of their ``row_key``; all when there are no more."""
+def sampled(rows: DataFrame, key: str, most: int, count: int) -> DataFrame:
+    """About ``most`` of the ``count`` rows, chosen by a hash of their key; all when there are no more."""
     steps = 1 << 53  # fine enough for any number of documents
-    chosen = F.pmod(F.xxhash64("row_key", F.lit("fit")), F.lit(steps)) < int(min(1.0, most / max(1, count)) * steps)
+    chosen = F.pmod(F.xxhash64(key, F.lit("fit")), F.lit(steps)) < int(min(1.0, most / max(1, count)) * steps)
     return rows.where(chosen)
 
 

@@ -105,7 +105,7 @@ def _with_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _sample_features(rows: DataFrame, most: int) -> np.ndarray:
     """Features of at most about ``most`` rows, chosen by a hash of their key."""
-    found = sampled(rows, most, rows.count()).select("body").mapInArrow(_with_features, "x array<double>").toArrow().column("x").combine_chunks()
+    found = sampled(rows, "row_key", most, rows.count()).select("body").mapInArrow(_with_features, "x array<double>").toArrow().column("x").combine_chunks()
     return found.flatten().to_numpy(zero_copy_only=False).reshape(-1, FEATURES)
 
 

@@ -22,8 +22,8 @@ from churnlab.llm.docs import flat_bytes, keyed, sampled, slices, stored
 from churnlab.llm.repeats import Rolling, folded_bytes, mixed, names
 
 DISCOUNT = 0.75
-#: Labelled documents that the calibration of scores uses at most.
-MOST_ROWS = 20_000
+#: Labelled documents that the class models learn from at most; their ids go to every task.
+MOST_ROWS = 200_000
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -76,8 +76,8 @@ def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch([pa.array(c) for c in columns], names(COUNTS))
 
 
-def _followed(own: np.ndarray | None = None):
-    """Pairs of a word and its predecessor, each once a batch; with ``own``, of its words only."""
+def _followed(own: np.ndarray):
+    """Pairs of a word and its predecessor, each once a batch; words not in ``own`` share the number 0."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -87,9 +87,7 @@ def _followed(own: np.ndarray | None = None):
             at = np.flatnonzero(inner)
             pair, first = np.unique(mixed(words[at] ^ mixed(words[at - 1] + np.uint64(1))), return_index=True)
             word = words[at][first]
-            if own is not None:
-                listed = np.isin(word, own)
-                word, pair = word[listed], pair[listed]
+            word = np.where(np.isin(word, own), word, np.uint64(0))
             yield pa.record_batch([pa.array(word.view(np.int64)), pa.array(pair.view(np.int64))], ["word", "pair"])
 
     return run
@@ -119,13 +117,14 @@ def _calibrated(model: Model, x: np.ndarray, y: np.ndarray) -> Model:
 
 
 def train(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS) -> Model | None:
-    """The two models from documents labelled in ``toxic`` (0 or 1) and the whole corpus.
+    """The two models from documents labelled in ``toxic`` (0 or 1), about ``most_rows``
+    of them at most, and a backoff from the whole corpus.
 
     Returns None unless both classes have a document with words.
     """
     judged = labels.where("toxic in (0, 1) and doc_id is not null").groupBy(F.col("doc_id").alias("id")).agg(F.max("toxic").alias("toxic"))
-    rows = keyed(docs).select("row_key", "id", "body")
-    marked = rows.join(judged, "id")
+    rows = keyed(docs).select("id", "body")
+    marked = rows.join(F.broadcast(sampled(judged, "id", most_rows, judged.count())), "id")
     counts = marked.select("body", "toxic").mapInArrow(_class_counts, COUNTS).groupBy("word").agg(
         *[F.coalesce(F.sum(F.when(F.col("toxic") == kind, F.col(c))), F.lit(0)).alias(f"{c}{int(kind)}") for c in ("n", "docs") for kind in (False, True)]
     )
@@ -141,11 +140,10 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS) -> Mod
     telling = counts.where((seen >= 3) & (F.abs(surprise) > (2 * np.log(types)) ** 0.5))
     own = telling.select("word", "n0", "n1").toPandas()
     word = own["word"].to_numpy(np.int64).view(np.uint64)
-    pairs = rows.select("body").mapInArrow(_followed(word), "word long, pair long").distinct()
-    followed = {r.word: r.n for r in pairs.groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect()}
-    # The number of all pairs only scales the backoff: a sketch over all of them tells it within about 1 %.
-    every = rows.select("body").mapInArrow(_followed(), "word long, pair long").agg(F.approx_count_distinct("pair", 0.01)).first()[0]
-    backoff = np.array([followed.get(w, 0) for w in own["word"]]) / max(1, every)
+    # Both models share the backoff, so sketches of the pairs, exact for rare words, are close enough.
+    pairs = rows.select("body").mapInArrow(_followed(word), "word long, pair long")
+    followed = {r.word: r.n for r in pairs.groupBy("word").agg(F.approx_count_distinct("pair").alias("n")).collect()}
+    backoff = np.array([followed.get(w, 0) for w in own["word"]]) / max(1, sum(followed.values()))
 
     mass = []
     for c, n in (("n0", n0), ("n1", n1)):
@@ -160,7 +158,7 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS) -> Mod
         for batch in slices(batches):
             yield pa.record_batch([pa.array(_difference(model, batch.column("body"))), batch.column("toxic")], ["x", "toxic"])
 
-    sample = sampled(marked, most_rows, total).select("body", F.col("toxic").cast("double").alias("toxic")).mapInArrow(compared, "x double, toxic double").toPandas()
+    sample = marked.select("body", F.col("toxic").cast("double").alias("toxic")).mapInArrow(compared, "x double, toxic double").toPandas()
     return _calibrated(model, sample["x"].to_numpy(), sample["toxic"].to_numpy())
 
 

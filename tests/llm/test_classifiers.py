@@ -53,5 +53,5 @@ def test_without_rows_or_labels(spark):
 
 def test_samples_stay_near_their_size_among_any_number_of_rows(spark):
     rows = spark.range(20_000).select(F.xxhash64("id").alias("row_key"))
-    assert docs.sampled(rows, 30_000, 20_000).count() == 20_000
-    assert 400 < docs.sampled(rows, 500, 20_000).count() < 600
+    assert docs.sampled(rows, "row_key", 30_000, 20_000).count() == 20_000
+    assert 400 < docs.sampled(rows, "row_key", 500, 20_000).count() < 600
