@@ -22,8 +22,10 @@ from churnlab.llm.docs import flat_bytes, keyed, sampled, slices, stored
 from churnlab.llm.repeats import Rolling, folded_bytes, mixed, names
 
 DISCOUNT = 0.75
-#: Labelled documents that the class models learn from at most; their ids go to every task.
+#: Labelled documents that the calibration uses at most.
 MOST_ROWS = 200_000
+#: Labelled ids that are sent to every task; more are joined by a shuffle.
+MOST_SENT = 2_000_000
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -117,14 +119,15 @@ def _calibrated(model: Model, x: np.ndarray, y: np.ndarray) -> Model:
 
 
 def train(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS) -> Model | None:
-    """The two models from documents labelled in ``toxic`` (0 or 1), about ``most_rows``
-    of them at most, and a backoff from the whole corpus.
+    """The two models from all documents labelled in ``toxic`` (0 or 1) and a backoff
+    from the whole corpus, calibrated on about ``most_rows`` labelled documents at most.
 
     Returns None unless both classes have a document with words.
     """
     judged = labels.where("toxic in (0, 1) and doc_id is not null").groupBy(F.col("doc_id").alias("id")).agg(F.max("toxic").alias("toxic"))
     rows = keyed(docs).select("id", "body")
-    marked = rows.join(F.broadcast(sampled(judged, "id", most_rows, judged.count())), "id")
+    n_judged = judged.count()
+    marked = rows.join(F.broadcast(judged) if n_judged <= MOST_SENT else judged, "id")
     counts = marked.select("body", "toxic").mapInArrow(_class_counts, COUNTS).groupBy("word").agg(
         *[F.coalesce(F.sum(F.when(F.col("toxic") == kind, F.col(c))), F.lit(0)).alias(f"{c}{int(kind)}") for c in ("n", "docs") for kind in (False, True)]
     )
@@ -158,7 +161,8 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS) -> Mod
         for batch in slices(batches):
             yield pa.record_batch([pa.array(_difference(model, batch.column("body"))), batch.column("toxic")], ["x", "toxic"])
 
-    sample = marked.select("body", F.col("toxic").cast("double").alias("toxic")).mapInArrow(compared, "x double, toxic double").toPandas()
+    some = rows.join(F.broadcast(sampled(judged, "id", most_rows, n_judged)), "id")
+    sample = some.select("body", F.col("toxic").cast("double").alias("toxic")).mapInArrow(compared, "x double, toxic double").toPandas()
     return _calibrated(model, sample["x"].to_numpy(), sample["toxic"].to_numpy())
 
 

@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,6 +42,15 @@ def test_toxic_words_need_no_capitals_or_spaces(spark):
     assert [r.score > 0.5 for r in got.orderBy(F.col("row.score").asc_nulls_last()).collect()] == [True, False, False, True, False]
 
 
+def test_words_count_in_all_labelled_texts(spark):
+    # Made-up texts; "grumble" marks 8 of 2,000, too few to be in a sample of 200.
+    texts = [(i, "the cat sat on the mat " + ("grumble" if i % 250 == 0 else "and slept"), int(i % 10 == 0)) for i in range(2000)]
+    df = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    model = toxicity.train(df, df.select("doc_id", "toxic"), most_rows=200)
+    word, _ = toxicity._tokens(pa.array([b"grumble"]))
+    assert word[0] in model.word
+
+
 def test_without_rows_or_labels(spark):
     df = spark.createDataFrame([(1, "a b", "x"), (None, None, None)], "doc_id long, text string, row string")
     none = spark.createDataFrame([(None, None, None), (1, None, None)], "doc_id long, toxic int, quality int")
