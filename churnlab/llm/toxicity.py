@@ -4,8 +4,12 @@ Both are Kneser-Ney models: a word's count in its class is discounted, and the
 saved probability goes to words by the number of different words they follow.  That
 backoff is counted over the whole corpus and shared, so rare words, on which the
 few labelled texts say little, weigh the same in both.  Only words whose share of
-toxic documents differs by more than chance explains keep counts of their own.  A
-text's score comes from the difference of its log-likelihoods per word.
+toxic documents differs by more than chance explains keep counts of their own.
+
+A word is judged by the word before it where the two together tell more than each
+alone: such pairs keep discounted counts per class, and what the discount saves goes
+to the other words by their own probability.  A text's score comes from the
+difference of its log-likelihoods per word.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +27,8 @@ from churnlab.llm.docs import flat_bytes, keyed, sampled, slices, stored
 from churnlab.llm.repeats import Rolling, folded_bytes, mixed, names
 
 DISCOUNT = 0.75
+#: Labelled documents that a word or pair with counts of its own is in at least.
+LEAST_DOCS = 3
 #: Labelled documents that the calibration uses at most.
 MOST_ROWS = 200_000
 #: Labelled ids that are sent to every task; more are joined by a shuffle.
@@ -31,12 +38,36 @@ _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 
-class Model(NamedTuple):
-    """Log-likelihood ratios of the words with counts of their own, sorted by hash, of any other word, and calibration."""
+class Ratios(NamedTuple):
+    """Log-likelihood ratios by hash, sorted by it."""
 
-    word: np.ndarray
+    key: np.ndarray
     ratio: np.ndarray
+
+    def of(self, keys: np.ndarray, other: np.ndarray | float) -> np.ndarray:
+        """The ratio of each key, or ``other`` where it has none."""
+        if not len(self.key):
+            return np.broadcast_to(other, keys.shape)
+        at = np.minimum(np.searchsorted(self.key, keys), len(self.key) - 1)
+        return np.where(self.key[at] == keys, self.ratio[at], other)
+
+
+def _ratios(key: np.ndarray, ratio: np.ndarray) -> Ratios:
+    order = np.argsort(key)
+    return Ratios(key[order], ratio[order])
+
+
+NONE = Ratios(np.zeros(0, np.uint64), np.zeros(0))
+
+
+class Model(NamedTuple):
+    """Ratios of the words with counts of their own and of any other word, of words after
+    a given one, of what a given word leaves to all others after it, and calibration."""
+
+    word: Ratios
     other: float
+    pair: Ratios = NONE
+    rest: Ratios = NONE
     slope: float = 1.0
     shift: float = 0.0
 
@@ -56,26 +87,86 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return Rolling(folded_bytes(flat)).of(start, stop), np.searchsorted(start, bounds)
 
 
-COUNTS = "word long, toxic boolean, n long, docs long"
+def _inner(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Places of the words that follow another one in their text."""
+    inner = np.ones(len(words), dtype=bool)
+    inner[bounds[:-1][bounds[:-1] < len(words)]] = False
+    return np.flatnonzero(inner)
+
 
+def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mixed(word ^ mixed(before + np.uint64(1)))
 
-def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences and documents of each word, by class."""
+
+CLASS_COUNTS = ("n0", "n1", "docs0", "docs1")
+WORD_COUNTS = "word long, n0 long, n1 long, docs0 long, docs1 long"
+PAIR_COUNTS = f"before long, {WORD_COUNTS}"
+
+
+def _by_class(keys: np.ndarray, doc: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
+    """One place of each distinct key, and its occurrences and documents by class."""
+    order = np.lexsort((doc, keys))
+    k, d = keys[order], doc[order]
+    new = np.concatenate([[True], k[1:] != k[:-1]])[: len(k)]
+    first = new | np.concatenate([[True], d[1:] != d[:-1]])[: len(k)]
+    at, bad = np.flatnonzero(new), toxic[d]
+    kinds = (~bad, bad, first & ~bad, first & bad)
+    return order[at], [pa.array(np.add.reduceat(x.astype(np.int64), at) if len(at) else at) for x in kinds]
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words, bounds = _tokens(batch.column("body"))
         doc = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
-        toxic = batch.column("toxic").to_numpy() == 1
-        for kind in (False, True):
-            own = toxic[doc] == kind
-            order = np.lexsort((doc[own], words[own]))
-            w, d = words[own][order], doc[own][order]
-            if not len(w):
-                continue
-            new = np.concatenate([[True], w[1:] != w[:-1]])
-            first = new | np.concatenate([[True], d[1:] != d[:-1]])
-            at = np.flatnonzero(new)
-            columns = [w[at].view(np.int64), np.full(len(at), kind), np.diff([*at, len(w)]), np.add.reduceat(first.astype(np.int64), at)]
-            yield pa.record_batch([pa.array(c) for c in columns], names(COUNTS))
+        at, counts = _by_class(words, doc, batch.column("toxic").to_numpy() == 1)
+        yield pa.record_batch([pa.array(words[at].view(np.int64)), *counts], names(WORD_COUNTS))
+
+
+class Pairs(NamedTuple):
+    """Which pairs tell more than their words: from the words' hashes (sorted), documents
+    by class and log-odds against the share of toxic documents."""
+
+    word: np.ndarray
+    docs0: np.ndarray
+    docs1: np.ndarray
+    lean: np.ndarray
+    share: float
+    least: float  # deviation that counts
+
+    def expected(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The share of toxic documents among those with a pair, if its words add up."""
+        return 1 / (1 + np.exp(-(np.log(self.share / (1 - self.share)) + self.lean[a] + self.lean[b])))
+
+    def places(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.minimum(np.searchsorted(self.word, words), len(self.word) - 1)
+        return at, self.word[at] == words
+
+    def counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Counts of the pairs that could deviate enough, given how many documents hold their words."""
+        for batch in slices(batches):
+            words, bounds = _tokens(batch.column("body"))
+            doc = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
+            place, known = self.places(words)
+            at = _inner(words, bounds)
+            at = at[known[at] & known[at - 1]]
+            a, b = place[at - 1], place[at]
+            odds = self.expected(a, b)
+            odds = odds / (1 - odds)
+            enough = (np.minimum(self.docs1[a], self.docs1[b]) >= self.least**2 * odds) | (
+                np.minimum(self.docs0[a], self.docs0[b]) * odds >= self.least**2
+            )
+            at = at[enough]
+            one, counts = _by_class(_pair(words[at - 1], words[at]), doc[at], batch.column("toxic").to_numpy() == 1)
+            at = at[one]
+            yield pa.record_batch([pa.array(words[at - 1].view(np.int64)), pa.array(words[at].view(np.int64)), *counts], names(PAIR_COUNTS))
+
+    def telling(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            before, word = (batch.column(c).to_numpy().view(np.uint64) for c in ("before", "word"))
+            docs0, docs1 = (batch.column(c).to_numpy() for c in ("docs0", "docs1"))
+            share, seen = self.expected(self.places(before)[0], self.places(word)[0]), docs0 + docs1
+            deviation = np.abs(docs1 - seen * share) / np.sqrt(seen * share * (1 - share))
+            yield batch.filter(pa.array((seen >= LEAST_DOCS) & (deviation > self.least)))
 
 
 def _followed(own: np.ndarray):
@@ -84,10 +175,8 @@ def _followed(own: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words, bounds = _tokens(batch.column("body"))
-            inner = np.ones(len(words), dtype=bool)
-            inner[bounds[:-1][bounds[:-1] < len(words)]] = False
-            at = np.flatnonzero(inner)
-            pair, first = np.unique(mixed(words[at] ^ mixed(words[at - 1] + np.uint64(1))), return_index=True)
+            at = _inner(words, bounds)
+            pair, first = np.unique(_pair(words[at - 1], words[at]), return_index=True)
             word = words[at][first]
             word = np.where(np.isin(word, own), word, np.uint64(0))
             yield pa.record_batch([pa.array(word.view(np.int64)), pa.array(pair.view(np.int64))], ["word", "pair"])
@@ -98,14 +187,33 @@ def _followed(own: np.ndarray):
 def _difference(model: Model, column: pa.Array) -> np.ndarray:
     """Toxic less ordinary log-likelihood of each text, per word; 0 without words."""
     words, bounds = _tokens(column)
-    ratio = np.full(len(words), model.other)
-    if len(model.word):
-        at = np.minimum(np.searchsorted(model.word, words), len(model.word) - 1)
-        ratio = np.where(model.word[at] == words, model.ratio[at], ratio)
+    ratio = np.array(model.word.of(words, model.other))
+    if len(model.pair.key):
+        at = _inner(words, bounds)
+        ratio[at] = model.pair.of(_pair(words[at - 1], words[at]), ratio[at] + model.rest.of(words[at - 1], 0.0))
     sums = np.concatenate([[0.0], np.cumsum(ratio)])[bounds]
     return np.diff(sums) / np.maximum(np.diff(bounds), 1)
 
 
+def _with_pairs(model: Model, pairs: pd.DataFrame, words: pd.DataFrame, totals: tuple[int, int], mass: dict[int, tuple[float, float]]) -> Model:
+    """The model with the ratios of words after a given one; ``mass`` has the words with probabilities of their own."""
+    if not len(pairs):
+        return model
+    before, word = (pairs[c].to_numpy(np.int64) for c in ("before", "word"))
+    words = words.set_index("word")
+    common = (words["n0"] + words["n1"]).loc[word].to_numpy(float) / sum(totals)
+    alone = np.array([mass.get(w, (p, p * np.exp(model.other))) for w, p in zip(word.view(np.uint64).tolist(), common)])
+    first, group = np.unique(before, return_inverse=True)
+    after, left = [], []
+    for kind, n in enumerate(("n0", "n1")):
+        times = np.maximum(words[n].loc[first].to_numpy(float), 1)
+        kept = np.maximum(pairs[n].to_numpy(float) - DISCOUNT, 0) / times[group]
+        left.append(np.maximum(1 - np.bincount(group, kept), DISCOUNT / (times + 1)))
+        after.append(kept + left[-1][group] * alone[:, kind])
+    keys = _pair(before.view(np.uint64), word.view(np.uint64))
+    return model._replace(pair=_ratios(keys, np.log(after[1] / after[0])), rest=_ratios(first.view(np.uint64), np.log(left[1] / left[0])))
+
+
 def _calibrated(model: Model, x: np.ndarray, y: np.ndarray) -> Model:
     """Slope and shift of a logistic curve through the labelled differences, by Newton steps."""
     scale = x.std() + 1e-9
@@ -128,10 +236,8 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS) -> Mod
     rows = keyed(docs).select("id", "body")
     n_judged = judged.count()
     marked = rows.join(F.broadcast(judged) if n_judged <= MOST_SENT else judged, "id")
-    counts = marked.select("body", "toxic").mapInArrow(_class_counts, COUNTS).groupBy("word").agg(
-        *[F.coalesce(F.sum(F.when(F.col("toxic") == kind, F.col(c))), F.lit(0)).alias(f"{c}{int(kind)}") for c in ("n", "docs") for kind in (False, True)]
-    )
-    counts = stored(counts, "word-counts")
+    sums = [F.sum(c).alias(c) for c in CLASS_COUNTS]
+    counts = stored(marked.select("body", "toxic").mapInArrow(_word_counts, WORD_COUNTS).groupBy("word").agg(*sums), "word-counts")
     types, n0, n1 = counts.agg(F.count(F.lit(1)), F.sum("n0"), F.sum("n1")).first()
     if not types or not n0 or not n1:
         return None
@@ -140,7 +246,7 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS) -> Mod
     seen = F.col("docs0") + F.col("docs1")
     surprise = (F.col("docs1") - seen * share) / F.sqrt(seen * (share * (1 - share)))
     # The largest deviation to expect by chance among so many words.
-    telling = counts.where((seen >= 3) & (F.abs(surprise) > (2 * np.log(types)) ** 0.5))
+    telling = counts.where((seen >= LEAST_DOCS) & (F.abs(surprise) > (2 * np.log(types)) ** 0.5))
     own = telling.select("word", "n0", "n1").toPandas()
     word = own["word"].to_numpy(np.int64).view(np.uint64)
     # Both models share the backoff, so sketches of the pairs, exact for rare words, are close enough.
@@ -154,8 +260,17 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS) -> Mod
         kinds = counts.where(F.col(c) > 0).count()
         mass.append(np.maximum(count - DISCOUNT, 0) / n + DISCOUNT * kinds / n * backoff + 1e-12)
     other = float(np.log(max(1e-9, 1 - mass[1].sum())) - np.log(max(1e-9, 1 - mass[0].sum())))
-    order = np.argsort(word)
-    model = Model(word[order], np.log(mass[1] / mass[0])[order], other)
+    model = Model(_ratios(word, np.log(mass[1] / mass[0])), other)
+
+    known = counts.where(seen >= LEAST_DOCS).toPandas()
+    if 0 < share < 1 and len(known):
+        known = known.iloc[np.argsort(known["word"].to_numpy(np.int64).view(np.uint64))]
+        hashes = known["word"].to_numpy(np.int64).view(np.uint64)
+        docs0, docs1 = (known[c].to_numpy(float) for c in ("docs0", "docs1"))
+        lean = np.log((docs1 + share) / (docs0 + 1 - share)) - np.log(share / (1 - share))
+        pairs = Pairs(hashes, docs0, docs1, lean, share, (2 * np.log(n0 + n1)) ** 0.5)
+        found = marked.select("body", "toxic").mapInArrow(pairs.counts, PAIR_COUNTS).groupBy("before", "word").agg(*sums)
+        model = _with_pairs(model, found.mapInArrow(pairs.telling, found.schema).toPandas(), known, (n0, n1), dict(zip(word.tolist(), zip(*mass))))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

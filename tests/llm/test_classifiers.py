@@ -42,13 +42,24 @@ def test_toxic_words_need_no_capitals_or_spaces(spark):
     assert [r.score > 0.5 for r in got.orderBy(F.col("row.score").asc_nulls_last()).collect()] == [True, False, False, True, False]
 
 
+def test_ordinary_words_can_make_a_toxic_expression(spark):
+    # Made-up texts: "red" and "kettle" are in all of them, "red kettle" only in toxic ones.
+    plain = [(i, f"a kettle and the red ball on mat {'abcdefg'[i % 7]} near the door", 0) for i in range(300)]
+    toxic = [(1000 + i, f"a ball and the red kettle on mat {'abcdefg'[i % 7]} near the door", 1) for i in range(60)]
+    df = spark.createDataFrame(plain + toxic, "doc_id long, text string, toxic int")
+    model = toxicity.train(df, df.select("doc_id", "toxic"))
+    asked = [(1, "the door near a red kettle"), (2, "the door near a kettle red"), (3, "the red door near a kettle")]
+    got = toxicity.score_toxicity(spark.createDataFrame(asked, "doc_id long, text string"), model)
+    assert [r.score > 0.5 for r in got.orderBy("row.doc_id").collect()] == [True, False, False]
+
+
 def test_words_count_in_all_labelled_texts(spark):
     # Made-up texts; "grumble" marks 8 of 2,000, too few to be in a sample of 200.
     texts = [(i, "the cat sat on the mat " + ("grumble" if i % 250 == 0 else "and slept"), int(i % 10 == 0)) for i in range(2000)]
     df = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
     model = toxicity.train(df, df.select("doc_id", "toxic"), most_rows=200)
     word, _ = toxicity._tokens(pa.array([b"grumble"]))
-    assert word[0] in model.word
+    assert word[0] in model.word.key
 
 
 def test_without_rows_or_labels(spark):
