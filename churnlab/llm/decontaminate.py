@@ -24,13 +24,9 @@ HASHES = 16
 SKETCH_SHARE = 0.25
 
 
-def shingles_of(text: Column, words: int) -> Column:
-    """The distinct word shingles, A-Z lower-cased; a shorter text is one shingle."""
-    short = lambda w: F.when(F.size(w) > 0, F.array(F.xxhash64(w))).otherwise(F.array().cast("array<bigint>"))
-    return let(
-        words_of(lower_ascii(text)),
-        lambda w: F.when(F.size(w) >= words, F.array_distinct(windows_of(w, words))).otherwise(short(w)),
-    )
+def shingles_of(text: Column, sizes: list[int]) -> Column:
+    """The distinct word shingles of each of the sizes, A-Z lower-cased."""
+    return let(words_of(lower_ascii(text)), lambda w: F.array_distinct(F.concat(*[windows_of(w, n) for n in sizes])))
 
 
 def _sketch(shingles: Column) -> Column:
@@ -45,20 +41,23 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, words: int = 5, percent:
     of the word shingles: row_key, doc_id, item_id, n_shingles (of the item) and n_shared.
 
     Null and empty texts hold nothing and are held by nothing; an item of fewer than
-    ``words`` words is only held by a document of the same words.  Items equal in id
+    ``words`` words is one shingle, held wherever its words stand in a row.  Items equal in id
     and shingles count once.
     """
     items = stored(
-        benchmark.select("item_id", shingles_of(F.coalesce("text", F.lit("")), words).alias("item"))
-        .where(F.size("item") > 0)
-        .select("item_id", "item", F.xxhash64("item_id", "item").alias("item_key"))
+        benchmark.select("item_id", F.coalesce("text", F.lit("")).alias("text"))
+        .select("item_id", "text", F.least(F.size(words_of(F.col("text"))), F.lit(words)).alias("length"))
+        .select("item_id", "length", F.coalesce(*[F.when(F.col("length") == n, shingles_of(F.col("text"), [n])) for n in range(1, words + 1)]).alias("item"))
+        .where("length > 0")
+        .select("item_id", "length", "item", F.xxhash64("item_id", "item").alias("item_key"))
         .dropDuplicates(["item_key"]),
         "benchmark",
     )
+    sizes = sorted({words, *[r.length for r in items.select("length").distinct().collect()]})
     sketches = items.select("item_key", F.size("item").alias("n"), F.explode(_sketch(F.col("item"))).alias("shingle"))
     sketches = sketches.groupBy("item_key", "n", "shingle").agg(F.count(F.lit(1)).alias("weight"))
     rows = keyed(docs).select("row_key", F.col("row.doc_id").alias("doc_id"), F.col("body").cast("string").alias("text"))
-    held = rows.select("row_key", shingles_of(F.col("text"), words).alias("own"))
+    held = rows.select("row_key", shingles_of(F.col("text"), sizes).alias("own"))
     held = held.select("row_key", F.size("own").alias("size"), F.explode("own").alias("shingle"))
     large_enough = F.col("size") * 100 >= F.col("n") * percent
     candidates = (
@@ -71,7 +70,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, words: int = 5, percent:
     )
     asked = rows.join(stored(candidates, "candidates").groupBy("row_key").agg(F.collect_list("item_key").alias("keys")), "row_key")
     checked = (
-        asked.select("row_key", "doc_id", "keys", shingles_of(F.col("text"), words).alias("own"))
+        asked.select("row_key", "doc_id", "keys", shingles_of(F.col("text"), sizes).alias("own"))
         .select("row_key", "doc_id", "own", F.explode("keys").alias("item_key"))
         .join(items, "item_key")
         .select(

@@ -6,9 +6,9 @@ import re
 from churnlab.llm import decontaminate
 
 
-def shingles(text):
+def shingles(text, size=5):
     w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
+    return {tuple(w[i : i + size]) for i in range(len(w) - size + 1)}
 
 
 def test_matches_all_pairs(spark):
@@ -21,17 +21,19 @@ def test_matches_all_pairs(spark):
         for _ in range(rng.randrange(0, 4)):
             item[rng.randrange(len(item))] = "zz"
         docs.append((100 + i, " ".join(say(i) + item + say(3 * i)).upper().replace(" ", rng.choice([" ", "\n", "\t "]))))
-    docs += [(200, "one TWO"), (201, "one two three"), (202, None), (203, "")]
+    docs += [(200, "one TWO"), (201, "one two three"), (202, None), (203, ""), (204, "a b c d e f one two g h")]
     expected = set()
     for d, text in docs:
         for i, item in items:
-            own = shingles(item)
-            if own and 100 * len(own & shingles(text)) >= 75 * len(own):
-                expected.add((d, i, len(own), len(own & shingles(text))))
+            size = min(5, len((item or "").split()))
+            own = shingles(item, size) if size else set()
+            if own and 100 * len(own & shingles(text, size)) >= 75 * len(own):
+                expected.add((d, i, len(own), len(own & shingles(text, size))))
     df = spark.createDataFrame(docs, "doc_id long, text string")
     got = decontaminate.contaminated(df, spark.createDataFrame(items, "item_id long, text string"))
     assert {tuple(r)[1:] for r in got.collect()} == expected
     assert len(expected) > 25
+    assert (204, 10, 1, 1) in expected
 
 
 def test_odd_rows(spark):
