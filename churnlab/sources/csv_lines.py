@@ -73,7 +73,7 @@ def headers(lines: DataFrame) -> DataFrame:
 
 
 def with_headers(lines: DataFrame) -> DataFrame:
-    """Every line joined with its file's header.
+    """Every line joined with its file's header, null where the file has no line 1.
 
     The header table has one row per file.  It is broadcast when its row count
     is checked to be small; otherwise the join shuffles and adaptive execution
@@ -82,7 +82,7 @@ def with_headers(lines: DataFrame) -> DataFrame:
     hdr = headers(lines)
     n_files = hdr.count()
     side = F.broadcast(hdr) if n_files <= MAX_BROADCAST_HEADERS else hdr
-    return lines.join(side, "file_name")
+    return lines.join(side, "file_name", "left")
 
 
 def _parse(raw: Column, kind: str) -> tuple[Column, Column]:
@@ -128,6 +128,7 @@ def classify_lines(lines: DataFrame, spec: FeatureSpec = CHURN) -> DataFrame:
     kind = (
         F.when(F.col("line_no") == 1, F.lit("header"))
         .when(skipped, F.lit("skipped"))
+        .when(F.col("names").isNull(), F.lit("quarantined"))
         .when(~count_ok, F.lit("quarantined"))
         .when(first_bad.isNotNull(), F.lit("quarantined"))
         .otherwise(F.lit("row"))
@@ -138,7 +139,7 @@ def classify_lines(lines: DataFrame, spec: FeatureSpec = CHURN) -> DataFrame:
         *[typed[c].alias(c) for c in target_columns(spec)],
     )
     reason = F.when(F.col("kind") == "quarantined",
-                    F.when(~F.col("_count_ok"), F.lit("field_count")).otherwise(F.lit("bad_value")))
+                    F.when(F.col("names").isNull(), F.lit("no_header")).when(~F.col("_count_ok"), F.lit("field_count")).otherwise(F.lit("bad_value")))
     return computed_once(staged.select(
         "file_name", "line_no", "line", "header", "names", "kind", reason.alias("reason"),
         F.when(reason == "bad_value", F.col("_first_bad")).alias("field"),

@@ -77,3 +77,14 @@ def test_quotes_split_like_a_plain_reader(spark):
     lines = ['1.5,asia,0"', '"a,b",c', '"a""b",', '"', 'x"y,z"w,"', '""', ",".join(['"a,b"'] * 20_000)]
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     assert [r.f for r in df.select(split_fields(df["line"]).alias("f")).collect()] == [fields(x) for x in lines]
+
+
+def test_file_without_header_goes_to_quarantine(spark):
+    # Made-up export whose first line is missing.
+    lines = lines_frame(spark, LINES).where("not (file_name = 'c.csv' and line_no = 1)")
+    lines = lines.union(spark.createDataFrame([("c.csv", 4, " ")], lines.schema))
+    classified = C.classify_lines(lines)
+    bad = C.quarantine(classified).where("file_name = 'c.csv'").orderBy("line_no").collect()
+    assert [(r.line_no, r.reason, r.field) for r in bad] == [(2, "no_header", None), (3, "no_header", None)]
+    report = C.file_report(classified).where("file_name = 'c.csv'").first()
+    assert tuple(report) == ("c.csv", None, 3, 1, 0, 2)
