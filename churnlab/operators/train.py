@@ -138,6 +138,8 @@ def build_classifier(config: TrainConfig, train_counts: dict[int, int], weighted
             **common,
         )
     depth = _number(hp, "max_depth", None, int, 1)
+    if depth is not None and depth > FOREST_MAX_DEPTH:
+        raise ChurnError(DATA_ERROR, f"max_depth must be at most {FOREST_MAX_DEPTH}, or null for no limit of its own")
     criterion = hp.get("criterion", "gini")
     impurity = {"gini": "gini", "entropy": "entropy", "log_loss": "entropy"}.get(criterion)
     if impurity is None:
@@ -171,7 +173,7 @@ def build_classifier(config: TrainConfig, train_counts: dict[int, int], weighted
     seed = _number(hp, "random_state", FOREST_SEED, int)
     return RandomForestClassifier(
         numTrees=_number(hp, "n_estimators", FOREST_TREES, int, 1),
-        maxDepth=min(depth or FOREST_MAX_DEPTH, FOREST_MAX_DEPTH),
+        maxDepth=depth or FOREST_MAX_DEPTH,
         impurity=impurity,
         featureSubsetStrategy=strategy,
         bootstrap=bootstrap,

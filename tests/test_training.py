@@ -171,3 +171,13 @@ def test_submitted_configurations_train_in_order(spark, tmp_path):
     assert (out[3]["run_seq"], out[4]["run_seq"]) == (stored + 1, stored + 2)
     assert out[3]["hyperparameters"] == '{"C": 0.5}' and out[4]["hyperparameters"] == "{}"
     assert out[2]["run_seq"] is None and out[4]["model_type"] == "logreg"
+
+
+@pytest.mark.parametrize("depth, expected", [(30, 30), (None, 30), (31, None)])
+def test_depth_beyond_the_largest_is_an_error(spark, depth, expected):
+    config = train.TrainConfig("random_forest", {"max_depth": depth})
+    if expected:
+        assert train.build_classifier(config, {0: 5, 1: 5}, False).getMaxDepth() == expected
+    else:
+        with pytest.raises(ChurnError, match="max_depth"):
+            train.build_classifier(config, {0: 5, 1: 5}, False)
