@@ -190,8 +190,8 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame
     A-Z are lower-cased; a text of fewer than ``words`` words is one shingle; one
     without words, or null, links with nothing.  Returns row_key, doc_id,
     n_shingles, component_id (the smallest doc_id that links lead to, its own
-    included) and kept (true for the document that has it).  Rows that share the
-    smallest doc_id are all kept; a null doc_id comes after all others.
+    included) and kept (true for the document that has it).  Of
+    documents that share the smallest doc_id, one text is kept; a null doc_id comes after all others.
     """
     threshold = percent / 100
     texts = keyed(docs).select("row_key", "id", "body")
@@ -239,8 +239,10 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame
     links = links.unionByName(confirmed(more, "links-between-groups"))
 
     found = nodes.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = found.groupBy("component").agg(F.min("id").alias("component_id"))
-    labels = found.select("node", "component").join(least, "component").select("node", "component_id")
+    least = found.groupBy("component").agg(F.min(F.struct("id", "row_key")).alias("least"))
+    labels = found.select("node", "component").join(least, "component").select(
+        "node", F.col("least.id").alias("component_id"), F.col("least.row_key").alias("kept_key")
+    )
     return (
         sketches.join(labels, "node", "left")
         .withColumn("component_id", F.coalesce("component_id", "id"))
@@ -249,12 +251,19 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame
             F.nullif("id", F.lit(NO_ID)).alias("doc_id"),
             F.col("n").alias("n_shingles"),
             F.nullif("component_id", F.lit(NO_ID)).alias("component_id"),
-            (F.col("id") == F.col("component_id")).alias("kept"),
+            F.coalesce(F.col("row_key") == F.col("kept_key"), F.lit(True)).alias("kept"),
         )
     )
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
-    """The documents without near-copies of ones with a smaller doc_id, columns unchanged."""
-    dropped = near_copies(docs, words, percent).where("not kept").select("row_key").distinct()
-    return keyed(docs).join(dropped, "row_key", "left_anti").select("row.*")
+    """One document of each group of near-copies, that with the smallest doc_id, columns unchanged.
+
+    Equal ids are told apart by their text, and of rows equal in both any one stays.
+    Documents without words are no copies of each other.
+    """
+    rows = near_copies(docs, words, percent).groupBy("row_key", "kept").agg(F.count_if(F.col("n_shingles") > 0).alias("copies"))
+    marks = stored(rows.where("not kept or copies > 1"), "copies")
+    repeated = marks.where("kept").select("row_key")
+    single = keyed(docs).join(marks.select("row_key"), "row_key", "left_anti")
+    return single.unionByName(keyed(docs).join(repeated, "row_key").dropDuplicates(["row_key"])).select("row.*")

@@ -71,5 +71,8 @@ def test_odd_rows(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string, node string")
     kept = near_dedup.drop_near_copies(df)
     assert kept.columns == df.columns
-    assert sorted((r.doc_id or 9, r.node or "") for r in kept.collect()) == [(3, "a"), (3, "b"), (5, "d"), (9, "")]
+    got = sorted((r.doc_id or 9, r.node or "") for r in kept.collect())
+    assert got in ([(3, "a"), (5, "d"), (9, "")], [(3, "b"), (5, "d"), (9, "")])
+    nameless = spark.createDataFrame([(None, text), (None, text + " more"), (None, text), (None, ""), (None, "")], "doc_id long, text string")
+    assert sorted(len(r.text) > 0 for r in near_dedup.drop_near_copies(nameless).collect()) == [False, False, True]
     assert near_dedup.near_copies(df.limit(0)).count() == 0
