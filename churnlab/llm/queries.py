@@ -13,6 +13,7 @@ from churnlab.llm import (
     near_dedup,
     quality_classifier,
     quality_rules,
+    resampling,
     sentencepiece_codec,
     span_dedup,
     suffix_dedup,
@@ -125,3 +126,9 @@ def without_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without lines that ten documents or more hold."""
     done = line_dedup.drop_shared_lines(read_table(spark, data_dir, "documents"), documents=10)
     return done.select("row.doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each document fits the benchmark's language, and the tenth of all that is drawn."""
+    docs, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return resampling.drawn(docs, target, percent=10).select("doc_id", "n_features", "weight", "score", "rank")
