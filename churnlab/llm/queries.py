@@ -13,6 +13,7 @@ from churnlab.llm import (
     near_dedup,
     quality_classifier,
     quality_rules,
+    ranked_search,
     resampling,
     sentencepiece_codec,
     span_dedup,
@@ -132,3 +133,9 @@ def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each document fits the benchmark's language, and the tenth of all that is drawn."""
     docs, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return resampling.drawn(docs, target, percent=10).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents closest to each benchmark item."""
+    index = ranked_search.build_index(read_table(spark, data_dir, "documents"))
+    return ranked_search.search(index, read_table(spark, data_dir, "benchmark"), k=20)
