@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from heapq import heappush, heappushpop
 from typing import NamedTuple
 
@@ -28,6 +28,8 @@ from churnlab.llm.docs import NO_ID, keyed, slices, stored
 BLOCK_TERMS = 50_000
 #: Terms whose document counts a task gathers before it hands them on.
 HELD_TERMS = 500_000
+#: Cells of a sketch for each term.
+CELLS = 8
 #: A larger count is kept as this one, which stands for any number.
 MOST = 255
 #: What a term's part of a score stays below, whatever its count.
@@ -54,13 +56,20 @@ class Index(NamedTuple):
         return int(np.floor(1000 * np.log((2 * self.n_docs + 2) / (2 * n + 1))))
 
 
+def _hashes(terms: Iterable[bytes], n: int) -> np.ndarray:
+    """Two hashes of each term."""
+    first = np.fromiter(map(zlib.crc32, terms), np.int64, n)
+    return np.stack([first, (first * 0x9E3779B1 >> 15) & 0xFFFFFFFF])
+
+
 def sketch(counts: Counter[bytes]) -> bytes:
-    """The largest count in each cell; there are at least twice as many cells as terms, a power of two."""
-    cells = np.zeros(1 << (2 * len(counts) - 1).bit_length(), dtype=np.uint8)
+    """The largest count in each cell.  A term has two cells, so that it rarely shares both;
+    there are at least CELLS times as many cells as terms, a power of two."""
+    cells = np.zeros(1 << (CELLS * len(counts) - 1).bit_length(), dtype=np.uint8)
     count = np.minimum(np.fromiter(counts.values(), np.int64, len(counts)), MOST)
     order = np.argsort(count, kind="stable")  # of several values for a cell the last one stays
-    cell = np.fromiter(map(zlib.crc32, counts), np.int64, len(counts)) & (len(cells) - 1)
-    cells[cell[order]] = count[order]
+    cell = _hashes(counts, len(counts)) & (len(cells) - 1)
+    cells[cell[:, order].T] = count[order, None]
     return cells.tobytes()
 
 
@@ -110,7 +119,7 @@ class Block(NamedTuple):
 
     def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The best documents of each query among the given ones."""
-        hashes = np.fromiter(map(zlib.crc32, self.terms), np.int64, len(self.terms))
+        hashes = _hashes(self.terms, len(self.terms))
         at = np.concatenate([np.fromiter(q, np.int64, len(q)) for q in self.queries])
         weight = np.concatenate([np.fromiter(q.values(), np.int64, len(q)) for q in self.queries])
         first = np.cumsum([0, *(len(q) for q in self.queries)])[:-1]
@@ -127,7 +136,7 @@ class Block(NamedTuple):
             bound = np.empty((batch.num_rows, len(self.queries)), dtype=np.int64)
             for doc, cells in enumerate(batch.column("sketch")):
                 cells = np.frombuffer(cells.as_buffer(), np.uint8)
-                bound[doc] = np.add.reduceat(part[doc][cells[hashes & (len(cells) - 1)]][at] * weight, first)
+                bound[doc] = np.add.reduceat(part[doc][cells[hashes & (len(cells) - 1)].min(axis=0)][at] * weight, first)
             counts: dict[int, Counter[bytes]] = {}
             hopeful = (bound > least) | ((bound == least) & (ids[:, None] < last_id))
             for q in np.flatnonzero(hopeful.any(axis=0)).tolist():

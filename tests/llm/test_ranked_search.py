@@ -5,6 +5,7 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from churnlab.llm import queries, ranked_search
@@ -68,7 +69,8 @@ def test_copies_long_texts_and_blocks(spark, monkeypatch):
 
 def test_sketch_never_counts_too_low():
     counts = Counter({f"t{i}".encode(): i % 300 + 1 for i in range(1000)})
-    cells = ranked_search.sketch(counts)
-    assert len(cells) == 2048
-    for term, n in counts.items():
-        assert cells[ranked_search.zlib.crc32(term) & 2047] >= min(n, ranked_search.MOST)
+    cells = np.frombuffer(ranked_search.sketch(counts), np.uint8)
+    kept = cells[ranked_search._hashes(counts, len(counts)) & (len(cells) - 1)].min(axis=0)
+    exact = np.minimum(list(counts.values()), ranked_search.MOST)
+    assert (kept >= exact).all()
+    assert (kept == exact).mean() > 0.8
