@@ -19,9 +19,10 @@ from churnlab.llm import (
     span_dedup,
     suffix_dedup,
     url_filter,
+    warc,
 )
 from churnlab.llm import toxicity as toxicity_models
-from churnlab.sources.tables import read_table
+from churnlab.sources.tables import new_work_path, read_table
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,3 +140,12 @@ def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty documents closest to each benchmark item."""
     index = ranked_search.build_index(read_table(spark, data_dir, "documents"))
     return ranked_search.search(index, read_table(spark, data_dir, "benchmark"), k=20)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's record, read back from archives that store equal pages once."""
+    path = new_work_path(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), path, least=1000)
+    # A response's digest is taken from what the archive holds, a revisit's from its header.
+    digest = F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest")
+    return warc.read_archives(spark, path).select("page_id", "payload_bytes", digest, "record_type", "refers_to")
