@@ -2,14 +2,20 @@
 
 An Aho-Corasick automaton over the vocabulary reads each word once.  At every
 character its output links name all pieces that end there, and each relaxes the
-best score of that place, so one pass gives the segmentation with the highest
-total score.  Characters without a piece become byte pieces, so every text comes
-back exactly.
+best score of that place, so one pass gives the best segmentation.
+
+A vocabulary made by merging pairs has ranks for scores, not probabilities.  Its
+tokenizer merges neighbours in the order of rank until nothing is left to merge, and
+a piece can only follow another one if merging would have left the two apart.  Only
+such pieces may relax a place, which leaves exactly the tokenizer's segmentation.
+
+Characters without a piece become byte pieces, so every text comes back exactly.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -25,7 +31,7 @@ from churnlab.llm.docs import slices
 
 SPACE = "▁"  # stands for a blank in pieces
 #: Words whose segmentation a task remembers.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 
 
 class Vocabulary(NamedTuple):
@@ -34,6 +40,7 @@ class Vocabulary(NamedTuple):
     pieces: list[tuple[str, int, float]]
     byte_ids: list[int]
     content: list[bytes]
+    ranked: bool = False  # whether scores tell the order of merges
 
 
 def read_vocabulary(model_file: str) -> Vocabulary:
@@ -53,59 +60,129 @@ def read_vocabulary(model_file: str) -> Vocabulary:
         raise ValueError("the model has no byte pieces, so some texts would not come back")
     if any(re.search(f"[^{SPACE}]{SPACE}", p) for p, _, _ in pieces):
         raise ValueError("the model has pieces that go on after a blank; words can't be encoded one by one")
-    return Vocabulary(pieces, byte_ids, content)
+    return Vocabulary(pieces, byte_ids, content, all(score == int(score) for _, _, score in pieces))
+
+
+class Merges:
+    """Which pieces can stand next to each other after merging by rank."""
+
+    def __init__(self, pieces: list[tuple[str, int, float]]):
+        self.rank = {piece.replace(SPACE, " "): score for piece, _, score in pieces}
+        self.text = {i: piece.replace(SPACE, " ") for piece, i, _ in pieces}
+        self.halves: dict[str, tuple[str, str] | None] = {}
+        self.known: dict[tuple[int, int], bool] = {}
+
+    def last_merge(self, piece: str) -> tuple[str, str] | None:
+        """The two neighbours that a piece is made of; none for one character."""
+        if piece not in self.halves:
+            parts, last = list(piece), None
+            while len(parts) > 1:
+                joined = [self.rank.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+                at = joined.index(max(joined))
+                last = (parts[at], parts[at + 1])
+                parts[at : at + 2] = ["".join(last)]
+            self.halves[piece] = last
+        return self.halves[piece]
+
+    def apart(self, left: str, right: str) -> bool:
+        """Whether merging leaves the two next to each other.
+
+        Their merges are undone, the latest first.  Whenever one is undone, the
+        neighbours at the seam must not have been due before it; of equal merges the
+        one further left is due first.
+        """
+        if left + right in self.rank:
+            return False
+        while True:
+            a, b = self.last_merge(left), self.last_merge(right)
+            if a is None and b is None:
+                return True
+            if b is None or (a is not None and self.rank[left] < self.rank[right]):
+                due, left = self.rank[left], a[1]
+                if self.rank.get(left + right, -np.inf) > due:
+                    return False
+            else:
+                due, right = self.rank[right], b[0]
+                if self.rank.get(left + right, -np.inf) >= due:
+                    return False
+
+    def follows(self, before: int, piece: int) -> bool:
+        """Whether a piece can come after another one, by their ids."""
+        pair = before, piece
+        if pair not in self.known:
+            self.known[pair] = self.apart(self.text[before], self.text[piece])
+        return self.known[pair]
 
 
 class Encoder:
     def __init__(self, vocabulary: Vocabulary):
+        self.merges = Merges(vocabulary.pieces) if vocabulary.ranked else None
         self.automaton = ahocorasick.Automaton()
         for piece, i, score in vocabulary.pieces:
-            self.automaton.add_word(piece.replace(SPACE, " "), (len(piece), i, score))
+            # Of ranked pieces only one can end each place, so they need no score.
+            self.automaton.add_word(piece.replace(SPACE, " "), (len(piece), i, 0.0 if vocabulary.ranked else score))
         self.automaton.make_automaton()
         self.byte_ids = vocabulary.byte_ids
         self.missing = min(score for _, _, score in vocabulary.pieces) - 10.0
-        self.known: dict[str, list[int]] = {}
+        self.characters = {piece.replace(SPACE, " ") for piece, _, _ in vocabulary.pieces if len(piece) == 1}
 
     def word(self, text: str) -> list[int]:
         """The best segmentation; a character without a piece costs more than any piece."""
-        best, back = [0.0] + [-np.inf] * len(text), [(1, -1)] * (len(text) + 1)
+        merges, strange = self.merges, not self.characters.issuperset(text)
+        best = [0.0] + [-np.inf] * len(text)
+        size_of, piece_of = [1] * len(best), [-1] * len(best)  # the last piece up to each place
         settled = 0
 
         def settle(place: int) -> None:
-            """Places up to this one, where no later piece ends, may do better with a character of no piece."""
+            """At places up to this one no later piece ends, so a character of no piece may come last."""
             nonlocal settled
             while settled < place:
                 settled += 1
-                if best[settled - 1] + self.missing > best[settled]:
-                    best[settled], back[settled] = best[settled - 1] + self.missing, (1, -1)
+                if text[settled - 1] not in self.characters and best[settled - 1] + self.missing > best[settled]:
+                    best[settled], size_of[settled], piece_of[settled] = best[settled - 1] + self.missing, 1, -1
 
         for last, (size, piece, score) in self.automaton.iter(text):
-            settle(last)
-            total = best[last + 1 - size] + score
-            if total > best[last + 1]:
-                best[last + 1], back[last + 1] = total, (size, piece)
-        settle(len(text))
+            if strange:
+                settle(last)
+            end = last + 1
+            total = best[end - size] + score
+            if total > best[end]:
+                before = piece_of[end - size]
+                if merges is None or before < 0 or merges.follows(before, piece):
+                    best[end], size_of[end], piece_of[end] = total, size, piece
+        if strange:
+            settle(len(text))
         at, out = len(text), []
         while at:
-            size, piece = back[at]
+            piece = piece_of[at]
             out.extend([piece] if piece >= 0 else [self.byte_ids[b] for b in reversed(text[at - 1].encode())])
-            at -= size
+            at -= size_of[at]
         return out[::-1]
 
-    def encode(self, text: str, into: list[int]) -> None:
-        """Adds the ids of a text; like the original it starts with a blank that decoding drops."""
+
+class Words(dict[str, bytes]):
+    """The ids of each word as 32-bit numbers, found when a word is first asked for."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.encoder = Encoder(vocabulary)
+        # Texts may also be cut after letters and digits, but for those that some piece joins to a sign.
+        self.joined = {c for piece, _, _ in vocabulary.pieces for c in re.findall(rf"[^\W{SPACE}](?=\W)", piece)}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = array("i", self.encoder.word(word)).tobytes()
+        if len(word) <= 64:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[word] = ids
+        return ids
+
+    def of(self, text: str) -> bytes:
+        """The ids of a text; like the original it starts with a blank that decoding drops."""
         if not text:
-            return
-        known = self.known
-        for word in re.findall(" *[^ ]+| +", f" {text}"):
-            ids = known.get(word)
-            if ids is None:
-                ids = self.word(word)
-                if len(word) <= 64:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[word] = ids
-            into.extend(ids)
+            return b""
+        coarse = any(map(text.__contains__, self.joined))
+        words = re.findall(" *[^ ]+| +" if coarse else r" *[^ \w]*\w+| *[^ \w]+| +", f" {text}")
+        return b"".join(map(self.__getitem__, words))
 
 
 def _schema(df: DataFrame, column: str, kind: DataType) -> StructType:
@@ -121,14 +198,11 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     vocabulary = read_vocabulary(model_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary)
+        words = Words(vocabulary)
         for batch in slices(batches, "text"):
-            ids: list[int] = []
-            ends = [0]
-            for text in batch.column("text").to_pylist():
-                encoder.encode(text or "", ids)
-                ends.append(len(ids))
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(ids, dtype=np.int32)))
+            ids = [words.of(text or "") for text in batch.column("text").to_pylist()]
+            ends = np.cumsum([0, *(len(i) // 4 for i in ids)])
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
             yield pa.record_batch([*batch.columns, lists], [*batch.schema.names, "piece_ids"])
 
     docs = docs.drop("piece_ids").withColumn("text", F.col("text").cast("string"))
@@ -139,14 +213,17 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
     """The rows with ``decoded``, the text that ``piece_ids`` stand for; null without ids."""
     content = read_vocabulary(model_file).content
 
-    def text_of(ids: list[int] | None) -> str | None:
-        return None if ids is None else b"".join([content[i] for i in ids])[1:].decode("utf-8", "replace")
+    def text_of(ids: np.ndarray) -> str:
+        return b"".join(map(content.__getitem__, ids.tolist()))[1:].decode("utf-8", "replace")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 256):
                 batch = whole.slice(at, 256)
-                texts = pa.array([text_of(ids) for ids in batch.column("piece_ids").to_pylist()], pa.string())
+                lists = batch.column("piece_ids")
+                ids, ends = lists.flatten().to_numpy(), np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()])
+                texts = [text_of(ids[a:b]) for a, b in zip(ends, ends[1:])]
+                texts = pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
                 yield pa.record_batch([*batch.columns, texts], [*batch.schema.names, "decoded"])
 
     encoded = encoded.drop("decoded")

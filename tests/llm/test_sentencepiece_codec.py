@@ -1,8 +1,10 @@
-"""SentencePiece ids: best total score by trying all segmentations, and exact round trips."""
+"""SentencePiece ids: those of the library, best total scores by trying all segmentations, exact round trips."""
 
 import os
 
+import numpy as np
 import pytest
+import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -19,8 +21,18 @@ def vocabulary(model_file):
     return codec.read_vocabulary(model_file)
 
 
+@pytest.fixture(scope="module")
+def words(vocabulary):
+    return codec.Words(vocabulary)
+
+
+def ids_of(words, text):
+    return np.frombuffer(words.of(text), np.int32).tolist()
+
+
 def test_best_total_score(vocabulary):
-    encoder = codec.Encoder(vocabulary)
+    """Where scores are no ranks, as in a vocabulary of probabilities, the total decides."""
+    encoder = codec.Encoder(vocabulary._replace(ranked=False))
     scores = {p.replace(codec.SPACE, " "): s for p, _, s in vocabulary.pieces}
     by_id = {i: s for _, i, s in vocabulary.pieces}
 
@@ -45,17 +57,26 @@ def test_character_without_piece_may_beat_a_piece():
 
 @settings(max_examples=300, deadline=None)
 @given(st.text(max_size=60))
-def test_round_trip(vocabulary, text):
-    ids = []
-    codec.Encoder.encode(_encoder(vocabulary), text, ids)
-    assert b"".join(vocabulary.content[i] for i in ids)[1:].decode() == text
+def test_round_trip(vocabulary, words, text):
+    assert b"".join(vocabulary.content[i] for i in ids_of(words, text))[1:].decode() == text
+
 
+@settings(max_examples=500, deadline=None)
+@given(st.text(st.sampled_from("aaeeinorstthh  ..,'\n12²éñ語"), max_size=40))
+def test_ids_of_the_library(library, words, text):
+    assert ids_of(words, text) == library.encode(text)
 
-_made = {}
+
+@pytest.fixture(scope="module")
+def library(model_file):
+    return sentencepiece.SentencePieceProcessor(model_file=model_file)
 
 
-def _encoder(vocabulary):
-    return _made.setdefault("encoder", codec.Encoder(vocabulary))
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_stored_documents(spark, library, model_file, name):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], name, "documents.parquet")
+    rows = codec.encode_documents(spark.read.parquet(path).select("text"), model_file).collect()
+    assert [r.piece_ids for r in rows] == library.encode([r.text or "" for r in rows])
 
 
 def test_documents(spark, model_file):
