@@ -97,6 +97,32 @@ def roc_auc(scored: DataFrame, label: str = "churn", score: str = "score",
     return agg.select(*group_cols, "n_pos", "n_neg", (round4(auc) if rounded else auc).alias("roc_auc"))
 
 
+def model_metrics(scored: DataFrame, label: str = "churn", score: str = "prob_1",
+                  group_cols: Sequence[str] = (), rounded: bool = True) -> DataFrame:
+    """Accuracy, F1 and exact ROC AUC of class-1 probabilities, per group.
+
+    A row counts as class 1 above 0.5, so all three follow from the labels at each
+    distinct score and the rows are read once.
+    """
+    groups = kept(_score_groups(scored, label, score, group_cols))
+    ranked = with_totals_before(groups, list(group_cols), score, ["neg"])
+    high = F.col(score) > 0.5
+    pos, neg = F.col("pos").cast("double"), F.col("neg").cast("double")
+    cells = ranked.groupBy(*group_cols).agg(
+        *[F.coalesce(F.sum(F.when(side, n)), F.lit(0.0)).alias(name)
+          for name, side, n in (("tp", high, pos), ("fp", high, neg), ("fn", ~high, pos), ("tn", ~high, neg))],
+        F.sum(pos * (F.col("neg_before") + 0.5 * neg)).alias("_credit"),
+    )
+    right, pairs = F.col("tp") + F.col("tn"), (F.col("tp") + F.col("fn")) * (F.col("fp") + F.col("tn"))
+    wrong = F.col("fp") + F.col("fn")
+    measures = {
+        "accuracy": F.try_divide(right, right + wrong),
+        "f1": F.coalesce(F.try_divide(2 * F.col("tp"), 2 * F.col("tp") + wrong), F.lit(0.0)),
+        "roc_auc": F.try_divide("_credit", pairs),
+    }
+    return cells.select(*group_cols, *[(round4(m) if rounded else m).alias(name) for name, m in measures.items()])
+
+
 def approx_roc_auc(scored: DataFrame, label: str = "churn", score: str = "score",
                    bins: int = 10_000) -> DataFrame:
     """ROC AUC over fixed-width score bins on [0, 1]: pairs inside one bin count

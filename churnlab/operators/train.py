@@ -13,12 +13,13 @@ import json
 import math
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlab.operators.features import FeatureStats, preprocessing_stages
+from churnlab.operators.features import FeatureStats, preprocessing_model, preprocessing_stages
+from churnlab.sources.tables import shared_dir
 from churnlab.spec import CHURN, DATA_ERROR, VALIDATION_ERROR, ChurnError, FeatureSpec
 
 MODEL_TYPES = ("logreg", "random_forest")
@@ -89,13 +90,13 @@ def _number(hp: dict, name: str, default, kind=float, low=None, low_open=False):
 
 def class_weight_map(hp: dict, train_counts: dict[int, int]) -> dict[int, float] | None:
     """Per-label row weights from ``class_weight``: 'balanced' gives
-    n / (k * n_label); a mapping gives its values (labels as keys)."""
+    n / (2 * n_label); a mapping gives its values (labels as keys)."""
     cw = hp.get("class_weight")
     if cw is None:
         return None
     if cw == "balanced":
-        n, k = sum(train_counts.values()), len(train_counts)
-        return {c: n / (k * m) for c, m in train_counts.items() if m > 0}
+        n = sum(train_counts.values())
+        return {c: n / (2 * m) for c, m in train_counts.items() if m > 0}
     if isinstance(cw, dict):
         try:
             out = {int(c): float(w) for c, w in cw.items()}
@@ -219,16 +220,14 @@ def training_input(df: DataFrame, config: TrainConfig, train_counts: dict[int, i
     return out, weights is not None
 
 
-def fit_model(train: DataFrame, config: TrainConfig, stats: FeatureStats, train_counts: dict[int, int],
-              spec: FeatureSpec = CHURN) -> PipelineModel:
-    """Fit preprocessing + classifier as one pipeline on gap-free training rows."""
-    from churnlab.sources.tables import shared_dir
-
-    shared_dir(train.sparkSession)  # checkpoint folder for iterative fits
-    rows, weighted = training_input(train, config, train_counts, spec)
+def fit_classifier(vectors: DataFrame, config: TrainConfig, train_counts: dict[int, int],
+                   spec: FeatureSpec = CHURN) -> Model:
+    """Fit the classifier alone, on rows whose ``features`` are assembled already."""
+    shared_dir(vectors.sparkSession)  # checkpoint folder for iterative fits
+    rows, weighted = training_input(vectors, config, train_counts, spec)
     estimator = build_classifier(config, train_counts, weighted)
     try:
-        return Pipeline(stages=[*preprocessing_stages(stats, spec), estimator]).fit(rows)
+        return estimator.fit(rows)
     except ChurnError:
         raise
     except Exception as e:  # a fit that fails on a hyperparameter value
@@ -237,6 +236,18 @@ def fit_model(train: DataFrame, config: TrainConfig, stats: FeatureStats, train_
         raise
 
 
+def with_preprocessing(classifier: Model, stats: FeatureStats, spec: FeatureSpec = CHURN) -> PipelineModel:
+    """One model from gap-free rows to probabilities."""
+    return PipelineModel(stages=[*preprocessing_stages(stats, spec), classifier])
+
+
+def fit_model(train: DataFrame, config: TrainConfig, stats: FeatureStats, train_counts: dict[int, int],
+              spec: FeatureSpec = CHURN) -> PipelineModel:
+    """Preprocessing and a classifier fitted on gap-free training rows."""
+    vectors = preprocessing_model(stats, spec).transform(train)
+    return with_preprocessing(fit_classifier(vectors, config, train_counts, spec), stats, spec)
+
+
 def logreg_coefficients(model: PipelineModel, stats: FeatureStats, spec: FeatureSpec = CHURN) -> list[tuple]:
     """(position, name, coefficient): 0 is the intercept, then vector order."""
     lr = model.stages[-1]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -18,11 +19,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlab.functions.columns import failing_fields, round4, spread_if_narrow
+from churnlab.functions.columns import computed_once, failing_fields, round4, spread_if_narrow
+from churnlab.functions.ordered import kept
 from churnlab.operators import features, impute, metrics, score, split, train
 from churnlab.plans.profiling import churn_rows
+from churnlab.sources import payloads
 from churnlab.sources.model_store import load_current_model, save_model
-from churnlab.sources.run_log import append_run, initialise_run_log, read_run_log
+from churnlab.sources.run_log import METRIC_FIELDS, Run, append_run, append_runs, initialise_run_log, read_run_log
 from churnlab.sources.tables import ACTIVE_CUSTOMERS, TRAINING_RUNS, TRAIN_REQUESTS, new_work_path, read_table, table_path
 from churnlab.spec import CHURN, EMPTY_DATASET, ChurnError
 
@@ -49,19 +52,24 @@ def new_workspace(spark: SparkSession, data_dir: str) -> Workspace:
 
 @dataclass
 class Prepared:
-    """Gap-free labelled rows with their split, plus the driver-side statistics."""
+    """Labelled rows as model input with their side of the split: record_id,
+    customer_id, churn, split and features.  They are held for all fits to share
+    until ``release``."""
 
-    assigned: DataFrame
+    vectors: DataFrame
     sizes: split.SplitSizes
     stats: features.FeatureStats
 
     @property
     def train(self) -> DataFrame:
-        return self.assigned.where(F.col("split") == "train")
+        return self.vectors.where(F.col("split") == "train")
 
     @property
     def test(self) -> DataFrame:
-        return self.assigned.where(F.col("split") == "test")
+        return self.vectors.where(F.col("split") == "test")
+
+    def release(self) -> None:
+        self.vectors.unpersist()
 
 
 def labelled_filled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,23 +81,20 @@ def labelled_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare(spark: SparkSession, data_dir: str, test_size: float = TEST_SIZE, seed: int = SEED) -> Prepared:
-    """Impute over all labelled rows, split, and fit preprocessing on train.
-    The split rows are persisted; callers release them with ``assigned.unpersist``."""
+    """Impute over all labelled rows, split, fit preprocessing on train and assemble
+    every row's features once."""
     filled = labelled_filled(spark, data_dir)
     sizes = split.split_sizes(split.class_counts(filled), test_size)
     split.check_stratifiable(sizes)
     assigned = split.assign_split(filled, sizes, seed).persist(StorageLevel.MEMORY_AND_DISK)
-    return Prepared(assigned, sizes, features.fit_feature_stats(assigned.where(F.col("split") == "train")))
-
-
-def evaluate(model: PipelineModel, test: DataFrame) -> dict:
-    """Test-side accuracy, F1 and exact ROC AUC of the class-1 probability."""
-    scored = score.score(model, test, ("churn",)).withColumnRenamed("prob_1", "score")
-    cells = metrics.accuracy_of(metrics.confusion_cells(scored)).select(
-        "accuracy", metrics.f1_expr().alias("f1")
-    ).first()
-    auc = metrics.roc_auc(scored).first()
-    return {"accuracy": cells["accuracy"], "f1": cells["f1"], "roc_auc": auc["roc_auc"]}
+    try:
+        stats = features.fit_feature_stats(assigned.where(F.col("split") == "train"))
+        assembled = features.preprocessing_model(stats).transform(assigned)
+        vectors = assembled.select("record_id", "customer_id", "churn", "split", "features").persist(StorageLevel.MEMORY_AND_DISK)
+        vectors.count()
+    finally:
+        assigned.unpersist()
+    return Prepared(vectors, sizes, stats)
 
 
 # --- training -------------------------------------------------------------------
@@ -100,15 +105,6 @@ RUN_RESULT_SCHEMA = (
 )
 
 
-def fit_and_save(prepared: Prepared, config: train.TrainConfig, models_dir: str) -> tuple[str, dict]:
-    """Fit a configuration, evaluate it on the held-out side and save the model;
-    returns its path and metrics.  Nothing is logged yet."""
-    model = train.fit_model(prepared.train, config, prepared.stats, prepared.sizes.train)
-    result = evaluate(model, prepared.test)
-    result.update(n_train_rows=prepared.sizes.n_train, n_test_rows=prepared.sizes.n_test)
-    return save_model(model, models_dir), result
-
-
 def train_and_log(spark: SparkSession, data_dir: str, workspace: Workspace, model_type: str | None = "logreg",
                   hyperparameters: str | dict | None = "{}", test_size: float = TEST_SIZE, seed: int = SEED) -> dict:
     """Train one configuration, evaluate it on the held-out side, save the model
@@ -118,9 +114,12 @@ def train_and_log(spark: SparkSession, data_dir: str, workspace: Workspace, mode
     config = train.parse_config(model_type, hyperparameters)
     prepared = prepare(spark, data_dir, test_size, seed)
     try:
-        path, result = fit_and_save(prepared, config, workspace.models_dir)
+        classifier = train.fit_classifier(prepared.train, config, prepared.sizes.train)
+        result = metrics.model_metrics(score.score(classifier, prepared.test, ("churn",))).first().asDict()
     finally:
-        prepared.assigned.unpersist()
+        prepared.release()
+    result |= {"n_train_rows": prepared.sizes.n_train, "n_test_rows": prepared.sizes.n_test}
+    path = save_model(train.with_preprocessing(classifier, prepared.stats), workspace.models_dir)
     seq = append_run(spark, workspace.log_path, config.model_type, text, result, path)
     return {"run_seq": seq, "model_type": config.model_type, "hyperparameters": text, **result, "model_path": path}
 
@@ -201,8 +200,11 @@ def top_risk_customers(spark: SparkSession, data_dir: str, k: int = 100) -> Data
 def held_out_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-side customers ranked by the default model trained on the other side."""
     prepared = prepare(spark, data_dir)
-    model = train.fit_model(prepared.train, train.TrainConfig(), prepared.stats, prepared.sizes.train)
-    scored = score.score(model, prepared.test, ("record_id", "customer_id", "churn"))
+    try:
+        classifier = train.fit_classifier(prepared.train, train.TrainConfig(), prepared.sizes.train)
+        scored = kept(score.score(classifier, prepared.test, ("record_id", "customer_id", "churn")))
+    finally:
+        prepared.release()
     ranked = score.rank_by_probability(scored)
     return ranked.select("record_id", "customer_id", "churn", round4("prob_1").alias("prob_1"),
                          F.col("rank").cast("bigint").alias("rank"))
@@ -215,10 +217,10 @@ def train_random_forest(spark: SparkSession, data_dir: str, n_estimators: int =
     config = train.parse_config("random_forest", hp)
     prepared = prepare(spark, data_dir)
     try:
-        model = train.fit_model(prepared.train, config, prepared.stats, prepared.sizes.train)
-        m = evaluate(model, prepared.test)
+        classifier = train.fit_classifier(prepared.train, config, prepared.sizes.train)
+        m = metrics.model_metrics(score.score(classifier, prepared.test, ("churn",))).first()
     finally:
-        prepared.assigned.unpersist()
+        prepared.release()
     return spark.createDataFrame(
         [(prepared.sizes.n_train, prepared.sizes.n_test, m["accuracy"], m["f1"], m["roc_auc"])],
         "n_train_rows bigint, n_test_rows bigint, accuracy double, f1 double, roc_auc double",
@@ -261,15 +263,16 @@ def check_train_requests(requests: DataFrame) -> DataFrame:
     object, bad model_type, hyperparameters not an object), 'data_error'
     (override not accepted for the type, or text where a number belongs) or
     'valid'; with the effective model type."""
-    from churnlab.sources.payloads import as_object
-
-    body = as_object(F.try_parse_json("body"))
+    payloads.accept_repeated_keys(requests.sparkSession)
+    # The body is parsed in a step of its own, as the checks below name it often.
+    rows = computed_once(requests.withColumn("_body", payloads.as_object(payloads.parsed(F.col("body")))))
+    body = F.col("_body")
     has_type = F.map_contains_key(body, "model_type")
     mt_value = body["model_type"]
     mt = F.when(F.schema_of_variant(mt_value) == "STRING", F.try_variant_get(mt_value, "$", "string"))
     effective = F.when(has_type, mt).otherwise(F.lit("logreg"))
     has_hp = F.map_contains_key(body, "hyperparameters")
-    hp = as_object(body["hyperparameters"])
+    hp = payloads.as_object(body["hyperparameters"])
     accepted = F.when(effective == "logreg", F.array(*[F.lit(n) for n in train.ACCEPTED["logreg"]])).otherwise(
         F.array(*[F.lit(n) for n in train.ACCEPTED["random_forest"]]))
     numeric = F.array(*[F.lit(n) for n in train.NUMERIC_PARAMS])
@@ -288,11 +291,7 @@ def check_train_requests(requests: DataFrame) -> DataFrame:
         .when(F.coalesce(bad_name | bad_value, F.lit(False)), F.lit("data_error"))
         .otherwise(F.lit("valid"))
     )
-    return requests.select(
-        "config_id", "submitted_at", "body", status.alias("status"),
-        F.when(~invalid, effective).alias("model_type"),
-        F.when(~invalid & has_hp, F.to_json(body["hyperparameters"])).alias("_hp_json"),
-    )
+    return rows.select("config_id", "submitted_at", "body", status.alias("status"), F.when(~invalid, effective).alias("model_type"))
 
 
 def validate_train_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,6 +299,19 @@ def validate_train_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_train_requests(read_table(spark, data_dir, TRAIN_REQUESTS)).select("config_id", "status", "model_type")
 
 
+def overrides_as_written(body: str) -> str:
+    """The text of a configuration's hyperparameters, ``{}`` without any; the last one counts."""
+    decoder, text, at = json.JSONDecoder(), "{}", body.index("{") + 1
+    gap = re.compile(r"[\s,:]*")
+    while body[at := gap.match(body, at).end()] != "}":
+        key, at = decoder.raw_decode(body, at)
+        start = gap.match(body, at).end()
+        _, at = decoder.raw_decode(body, start)
+        if key == "hyperparameters":
+            text = body[start:at]
+    return text
+
+
 #: Configurations fitted at the same time; each fit is a series of small jobs.
 PARALLEL_FITS = 4
 
@@ -309,35 +321,48 @@ def train_from_requests(spark: SparkSession, data_dir: str, workspace: Workspace
     submission order; failures report their code and log nothing.
 
     The configurations are a small control table (one row per request).  A few are
-    fitted at a time over the same split training rows, and a model is released as
-    soon as it is saved.
+    fitted at a time, all on the same assembled rows.  Each model is saved and scores
+    the held-out rows as soon as it is fitted, so that none is kept; the metrics of
+    all come from one pass over these scores.
     """
     checked = check_train_requests(read_table(spark, data_dir, TRAIN_REQUESTS))
     configs = checked.orderBy("submitted_at", "config_id").collect()
     workspace = workspace or new_workspace(spark, data_dir)
-    out = []
-    prepared = prepare(spark, data_dir) if any(c["status"] == "valid" for c in configs) else None
+    scores = new_work_path(spark, "submitted-scores")
 
-    def fitted(body: dict) -> tuple[str, dict] | ChurnError:
+    def fitted(place: int, prepared: Prepared) -> tuple[str, str] | ChurnError:
+        """The overrides and where the model is, or why there is none."""
         try:
-            config = train.parse_config(body.get("model_type", "logreg"), body.get("hyperparameters", {}))
-            return fit_and_save(prepared, config, workspace.models_dir)
+            text = overrides_as_written(configs[place]["body"])
+            config = train.parse_config(configs[place]["model_type"], text)
+            classifier = train.fit_classifier(prepared.train, config, prepared.sizes.train)
         except ChurnError as e:
             return e
+        score.score(classifier, prepared.test, ("churn",)).write.parquet(os.path.join(scores, f"place={place}"))
+        return text, save_model(train.with_preprocessing(classifier, prepared.stats), workspace.models_dir)
 
-    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-        bodies = [json.loads(c["body"]) if c["status"] == "valid" else None for c in configs]
-        fits = [pool.submit(fitted, body) if body is not None else None for body in bodies]
-        for c, body, fit in zip(configs, bodies, fits, strict=True):
-            done = fit.result() if fit else None
-            if not isinstance(done, tuple):
-                out.append((c["config_id"], done.code if done else c["status"]) + (None,) * 8)
-                continue
-            path, m = done
-            model_type, text = body.get("model_type", "logreg"), json.dumps(body.get("hyperparameters", {}))
-            seq = append_run(spark, workspace.log_path, model_type, text, m, path)
-            out.append((c["config_id"], "trained", seq, model_type, text, m["accuracy"], m["f1"], m["roc_auc"],
-                        m["n_train_rows"], m["n_test_rows"]))
-    if prepared:
-        prepared.assigned.unpersist()
-    return spark.createDataFrame(out, f"config_id bigint, status string, {RUN_RESULT_SCHEMA}")
+    valid = [place for place, c in enumerate(configs) if c["status"] == "valid"]
+    done, measured, sizes = {}, {}, {}
+    if valid:
+        prepared = prepare(spark, data_dir)
+        try:
+            with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+                done = dict(zip(valid, pool.map(lambda place: fitted(place, prepared), valid)))
+        finally:
+            prepared.release()
+        sizes = {"n_train_rows": prepared.sizes.n_train, "n_test_rows": prepared.sizes.n_test}
+    trained = [place for place in valid if not isinstance(done[place], ChurnError)]
+    if trained:
+        rows = metrics.model_metrics(spark.read.parquet(scores), group_cols=["place"]).collect()  # one for each run
+        measured = {r["place"]: r.asDict() | sizes for r in rows}
+    runs = [Run(configs[place]["model_type"], done[place][0], measured[place], done[place][1]) for place in trained]
+    logged = dict(zip(trained, zip(append_runs(spark, workspace.log_path, runs), runs)))
+
+    def answer(place: int) -> tuple:
+        config_id = configs[place]["config_id"]
+        if place not in logged:
+            return (config_id, done[place].code if place in done else configs[place]["status"]) + (None,) * 8
+        seq, run = logged[place]
+        return (config_id, "trained", seq, run.model_type, run.hyperparameters, *[run.metrics[m] for m in METRIC_FIELDS])
+
+    return spark.createDataFrame([answer(i) for i in range(len(configs))], f"config_id bigint, status string, {RUN_RESULT_SCHEMA}")

@@ -58,9 +58,9 @@ def split_table(spark: SparkSession, data_dir: str, test_size: float = TEST_SIZE
     return split.assign_split(rows, sizes, seed), sizes
 
 
-def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train or test for every labelled row, exact per-label sizes, seed 42."""
-    assigned, _ = split_table(spark, data_dir)
+def stratified_split(spark: SparkSession, data_dir: str, test_size: float = TEST_SIZE, seed: int = SEED) -> DataFrame:
+    """Train or test for every labelled row, with exact sizes per label."""
+    assigned, _ = split_table(spark, data_dir, test_size, seed)
     return assigned.select("record_id", "split")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from churnlab.sources.payloads import accept_repeated_keys
 from churnlab.sources.run_log import METRIC_FIELDS, canonical_object_text, flatten_runs, read_run_log
 from churnlab.sources.tables import TRAINING_RUNS, table_path
 
@@ -119,6 +120,7 @@ FROM n LEFT JOIN b ON b.model_type = n.model_type AND b.rn = 1
 
 def run_log_scan_of(runs: DataFrame) -> DataFrame:
     """Flat runs with the hyperparameters in one canonical text form."""
+    accept_repeated_keys(runs.sparkSession)
     return flatten_runs(runs).withColumn("hyperparameters_sorted", canonical_object_text("hyperparameters"))
 
 

@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnlab.sources.payloads import with_row_outcome
-from churnlab.streaming.scoring import PREDICTION_SCHEMA, PREDICTIONS, dedupe
+from churnlab.streaming.scoring import PREDICTION_SCHEMA, PREDICTIONS, dedupe, keep_state_on_disk
 
 LATEST_ORDER = ("received_at", "request_id", "position")
-LATEST_FIELDS = ("request_id", "received_at", "prediction", "prob_1", "position")
 
 
 def _best(df: DataFrame) -> DataFrame:
@@ -36,6 +35,7 @@ def start_latest_scores(spark: SparkSession, scoring_out: str, table: str, check
                         available_now: bool = True) -> StreamingQuery:
     """Follow the scoring stream's predictions and upsert each customer's
     newest score into ``table``."""
+    keep_state_on_disk(spark)
     preds = (
         spark.readStream.schema(PREDICTION_SCHEMA).parquet(os.path.join(scoring_out, PREDICTIONS))
         .where(F.col("customer_id").isNotNull())

@@ -2,8 +2,10 @@
 
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnlab.plans import runs
 from churnlab.sources.run_log import append_run, canonical_object_text, read_run_log, RUN_LOG_SCHEMA
@@ -66,3 +68,22 @@ def test_rank_by_auc(spark, log):
 def test_canonical_hyperparameter_text(spark, text, want):
     df = spark.createDataFrame([(text,)], "h string")
     assert df.select(canonical_object_text("h")).first()[0] == want
+
+
+def test_writers_at_the_same_time_get_numbers_of_their_own(spark, tmp_path):
+    path = str(tmp_path / "log")
+    made = {"accuracy": 0.8, "f1": 0.4, "roc_auc": None, "n_train_rows": 80, "n_test_rows": 20}
+    with ThreadPoolExecutor(4) as pool:
+        seqs = list(pool.map(lambda i: append_run(spark, path, "logreg", "{}", made, f"models/{i}"), range(8)))
+    assert sorted(seqs) == list(range(1, 9))
+    logged = {r["run_seq"]: r["model_path"] for r in read_run_log(spark, path).collect()}
+    assert logged == {seq: f"models/{i}" for i, seq in enumerate(seqs)}
+
+
+def test_repeated_override_keys_read_alike_in_every_session(spark):
+    logged = spark.createDataFrame([('{"C": 1, "C": 2.0}',)], "hyperparameters string").select(
+        F.lit(1).alias("run_seq"), F.current_timestamp().alias("trained_at"), F.lit("logreg").alias("model_type"), "hyperparameters",
+        F.lit(None).cast("struct<accuracy:double,f1:double,roc_auc:double,n_train_rows:bigint,n_test_rows:bigint>").alias("metrics"),
+        F.lit("m").alias("model_path"))
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    assert runs.run_log_scan_of(logged).first()["hyperparameters_sorted"] is not None

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from churnlab.operators import train
+from churnlab.operators import metrics, train
 from churnlab.plans import modelling, preparation
 from churnlab.sources.model_store import load_current_model
 from churnlab.sources.run_log import read_run_log
@@ -62,6 +62,19 @@ def test_unknown_configurations_are_rejected_before_training():
     assert train.parse_config(None, None) == train.TrainConfig("logreg", {})
 
 
+def test_metrics_of_several_models_in_one_pass(spark):
+    rng = np.random.default_rng(5)
+    rows = [(g, int(rng.random() < 0.3), round(float(rng.random()), 1)) for g in (1, 2) for _ in range(200)] + [(3, 0, 0.5), (3, 0, 0.7)]
+    got = metrics.model_metrics(spark.createDataFrame(rows, "model int, churn long, prob_1 double"), group_cols=["model"], rounded=False)
+    for r in got.collect():
+        y, p = (np.array([row[i] for row in rows if row[0] == r["model"]]) for i in (1, 2))
+        assert r["accuracy"] == pytest.approx(np.mean((p > 0.5) == y))
+        tp = np.sum((p > 0.5) & (y == 1))
+        assert r["f1"] == pytest.approx(2 * tp / (np.sum(p > 0.5) + np.sum(y)))
+        better = np.sign(p[y == 1][:, None] - p[y == 0][None]) / 2 + 0.5
+        assert r["roc_auc"] == (pytest.approx(better.mean()) if y.any() else None)
+
+
 def test_balanced_weights_equalise_label_totals():
     w = train.class_weight_map({"class_weight": "balanced"}, {0: 80, 1: 20})
     assert w[0] * 80 == pytest.approx(w[1] * 20)
@@ -152,7 +165,8 @@ def test_submitted_configurations_train_in_order(spark, tmp_path):
     folder.mkdir()
     for name in ("churn_rows", "training_runs"):
         shutil.copy(os.path.join(data_root(), "sf0.001", f"{name}.parquet"), folder / f"{name}.parquet")
-    # Made-up submissions: valid, unknown type, unknown override, valid again, not an object.
+    # Made-up submissions: valid, unknown type, unknown override, valid again, not an object,
+    # text after the value, and repeated keys, of which the last counts.
     bodies = [
         (3, "2026-01-03 00:00:00", '{"model_type": "logreg", "hyperparameters": {"C": 0.5}}'),
         (1, "2026-01-01 00:00:00", '{"model_type": "boosting"}'),
@@ -160,6 +174,8 @@ def test_submitted_configurations_train_in_order(spark, tmp_path):
         (4, "2026-01-04 00:00:00", "{}"),
         (6, "2026-01-06 00:00:00", '{"hyperparameters": {"C": null}}'),
         (5, "2026-01-05 00:00:00", "[]"),
+        (7, "2026-01-07 00:00:00", '{"model_type":"logreg"} junk'),
+        (8, "2026-01-08 00:00:00", ' {"hyperparameters": [], "a": {"b": "}"}, "hyperparameters" : {"C": 2.50}} '),
     ]
     spark.createDataFrame(bodies, "config_id long, submitted_at string, body string").select(
         "config_id", F.col("submitted_at").cast("timestamp").alias("submitted_at"), "body"
@@ -167,7 +183,9 @@ def test_submitted_configurations_train_in_order(spark, tmp_path):
     stored = read_run_log(spark, str(folder / "training_runs.parquet")).agg(F.max("run_seq")).first()[0]
     out = {r["config_id"]: r for r in modelling.train_from_requests(spark, str(folder)).collect()}
     assert {k: v["status"] for k, v in out.items()} == {
-        1: "validation_error", 2: "data_error", 3: "trained", 4: "trained", 5: "validation_error", 6: "data_error"}
+        1: "validation_error", 2: "data_error", 3: "trained", 4: "trained", 5: "validation_error", 6: "data_error",
+        7: "validation_error", 8: "trained"}
+    assert out[8]["hyperparameters"] == '{"C": 2.50}' and out[8]["run_seq"] == stored + 3
     assert (out[3]["run_seq"], out[4]["run_seq"]) == (stored + 1, stored + 2)
     assert out[3]["hyperparameters"] == '{"C": 0.5}' and out[4]["hyperparameters"] == "{}"
     assert out[2]["run_seq"] is None and out[4]["model_type"] == "logreg"
