@@ -131,6 +131,14 @@ def exact_quantile_values(
     Returns (group_col, value, n) with n the count of values in the group.
     """
     counts = kept(long_df.groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("_n")))
+    return quantile_of_counts(counts, group_col, value_col, q, keys_per_bucket)
+
+
+def quantile_of_counts(
+    counts: DataFrame, group_col: str, value_col: str, q: float = 0.5, keys_per_bucket: int = KEYS_PER_BUCKET
+) -> DataFrame:
+    """``exact_quantile_values`` of values that are counted already: each (group, value)
+    once, with its number of occurrences ``_n``."""
     ranked = with_totals_before(counts, [group_col], value_col, ["_n"], keys_per_bucket)
     totals = counts.groupBy(group_col).agg(F.sum("_n").alias("_total"))
     # Position h = q * (n - 1) (0-based); the answer mixes ranks floor(h), ceil(h).

@@ -100,8 +100,9 @@ def _quota(label_col: str, train: dict[int, int]):
     return expr
 
 
-def assign_split(df: DataFrame, sizes: SplitSizes, seed: int = 42, spec: FeatureSpec = CHURN) -> DataFrame:
-    """Add ``split`` ('train' or 'test') to every labelled row of ``df``."""
+def _in_hash_order(df: DataFrame, seed: int, spec: FeatureSpec) -> DataFrame:
+    """The labelled rows with their hash (_h), the prefix bucket it falls in (_b), that
+    bucket's size within the label (_nb) and the rows of the label before it (_before)."""
     lab, rid = spec.label, spec.id_col
     rows = (
         df.where(F.col(lab).isNotNull())
@@ -114,9 +115,23 @@ def assign_split(df: DataFrame, sizes: SplitSizes, seed: int = 42, spec: Feature
     buckets = buckets.select(
         lab, "_b", "_nb",
         F.coalesce(F.sum("_nb").over(earlier), F.lit(0)).alias("_before"),
-        _quota(lab, sizes.train).alias("_quota"),
     )
-    placed = rows.join(F.broadcast(buckets), [lab, "_b"])
+    return rows.join(F.broadcast(buckets), [lab, "_b"])
+
+
+def assign_folds(df: DataFrame, folds: int, seed: int = 42, spec: FeatureSpec = CHURN) -> DataFrame:
+    """Add ``fold`` (from 0) to every labelled row; a label's rows are dealt out in
+    hash order, so its folds differ by one row at most."""
+    placed = _in_hash_order(df, seed, spec)
+    in_bucket = Window.partitionBy(spec.label, "_b").orderBy("_h", spec.id_col)
+    place = F.col("_before") + F.row_number().over(in_bucket) - 1
+    return placed.select(*df.columns, (place % folds).cast("int").alias("fold"))
+
+
+def assign_split(df: DataFrame, sizes: SplitSizes, seed: int = 42, spec: FeatureSpec = CHURN) -> DataFrame:
+    """Add ``split`` ('train' or 'test') to every labelled row of ``df``."""
+    lab, rid = spec.label, spec.id_col
+    placed = _in_hash_order(df, seed, spec).withColumn("_quota", _quota(lab, sizes.train))
     whole_train = F.col("_before") + F.col("_nb") <= F.col("_quota")
     whole_test = F.col("_before") >= F.col("_quota")
     settled = placed.where(whole_train | whole_test).withColumn(

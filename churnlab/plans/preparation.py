@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlab.operators import features, split
+from churnlab.operators import features, impute, split
 from churnlab.plans.profiling import churn_rows, imputed_table
 from churnlab.plans.sqlparts import CATEGORICAL, IMPUTED, LABELLED, NUMERIC
-from churnlab.sources.tables import ACTIVE_CUSTOMERS, read_table
+from churnlab.sources.tables import ACTIVE_CUSTOMERS, new_work_path, read_table
+from churnlab.spec import CHURN, EMPTY_DATASET, ChurnError
 
 TEST_SIZE = 0.2
 SEED = 42
@@ -73,6 +74,36 @@ FROM {LABELLED} k JOIN q ON k.churn = q.churn
 """
 
 
+def prepare_train_test_tables(spark: SparkSession, data_dir: str, test_size: float = TEST_SIZE, seed: int = SEED,
+                              out_dir: str | None = None) -> DataFrame:
+    """Write gap-free train and test tables whose fills come from the training side
+    alone, so that held-out rows cannot influence a model; returns both."""
+    out = out_dir or new_work_path(spark, "prepared")
+    assigned, _ = split_table(spark, data_dir, test_size, seed)
+    assigned = assigned.select("record_id", "customer_id", "split", *CHURN.table_order, "churn")
+    training = assigned.where(F.col("split") == "train")
+    if training.isEmpty():
+        raise ChurnError(EMPTY_DATASET, "no labelled rows to prepare")
+    impute.fill_gaps(assigned, impute.compute_fills(training)).write.partitionBy("split").parquet(out)
+    return spark.read.parquet(out).select(assigned.columns)
+
+
+PREPARE_TRAIN_TEST_TABLES_SQL = f"""
+WITH q AS ({QUOTAS_SQL}),
+sides AS (SELECT k.*, CASE WHEN row_number() OVER (
+            PARTITION BY k.churn ORDER BY md5('42:' || CAST(k.record_id AS VARCHAR)), k.record_id) <= q.q
+          THEN 'train' ELSE 'test' END AS split FROM {LABELLED} k JOIN q ON k.churn = q.churn),
+medians AS (SELECT {", ".join(f"median({c}) FILTER (WHERE NOT isnan({c})) AS {c}" for c in NUMERIC)} FROM sides WHERE split = 'train'),
+{", ".join(f"""mode_{c} AS (SELECT {c} FROM sides WHERE split = 'train' AND {c} IS NOT NULL
+            GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1)""" for c in CATEGORICAL)}
+SELECT s.record_id, s.customer_id, s.split,
+       {", ".join(f"coalesce(s.{c}, mode_{c}.{c}) AS {c}" if c in CATEGORICAL else
+                  f"CAST(CASE WHEN s.{c} IS NULL OR isnan(s.{c}) THEN m.{c} ELSE s.{c} END AS DOUBLE) AS {c}" for c in CHURN.table_order)},
+       s.churn
+FROM sides s, medians m, {", ".join(f"mode_{c}" for c in CATEGORICAL)}
+"""
+
+
 def class_weights(spark: SparkSession, data_dir: str, test_size: float = TEST_SIZE) -> DataFrame:
     """Balanced weight per label on the training side: n_train / (2 n_label)."""
     sizes = split_sizes(spark, data_dir, test_size)

@@ -1,11 +1,11 @@
-"""Jobs that keep a model in shape: training rows without copies, and drift since training."""
+"""Jobs that keep a model in shape: rows without copies, one spelling for categories, drift since training."""
 
 from __future__ import annotations
 
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.functions.columns import present
@@ -13,7 +13,7 @@ from churnlab.functions.ordered import join_on, kept, with_totals_before
 from churnlab.operators.impute import labelled_rows
 from churnlab.operators.reshape import melt
 from churnlab.plans.profiling import churn_rows
-from churnlab.sources.tables import ACTIVE_CUSTOMERS, new_work_path, read_table
+from churnlab.sources.tables import ACTIVE_CUSTOMERS, CHURN_ROWS, new_work_path, read_table
 from churnlab.spec import CHURN, FeatureSpec
 
 #: Stands for all accounts that could not be matched to a customer.
@@ -44,6 +44,42 @@ def deduplicate_training_rows(spark: SparkSession, data_dir: str, out_dir: str |
     return spark.read.parquet(out)
 
 
+#: Values that the text features are known to have.
+KNOWN_VALUES = {
+    "region": ("africa", "america", "asia", "europe"),
+    "device_type": ("desktop", "mobile", "tablet"),
+    "payment_method": ("card", "crypto", "paypal"),
+}
+#: The characters with the Unicode property White_Space.
+WHITE_SPACE = r"[\x09-\x0D\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def one_spelling(df: DataFrame, known: dict[str, Sequence[str]] = KNOWN_VALUES) -> DataFrame:
+    """The rows with known text values in one spelling: white space around them and the
+    case of A to Z don't count.  Blank texts become null, other values stay as stored."""
+
+    def cleaned(name: str) -> Column:
+        bare = F.regexp_replace(name, f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+        folded = F.translate(bare, UPPER, LOWER)
+        return F.when(folded.isin(*known[name]), folded).when(bare != "", F.col(name))
+
+    return df.withColumns({name: cleaned(name) for name in known})
+
+
+def harmonize_categories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the training and the customer table with one spelling for each category;
+    returns the cleaned values of both, as the model would see them."""
+    out = out_dir or new_work_path(spark, "one-spelling")
+    rows = None
+    for source, name, id_col in (("training", CHURN_ROWS, "record_id"), ("current", ACTIVE_CUSTOMERS, "customer_id")):
+        path = os.path.join(out, f"{name}.parquet")
+        one_spelling(read_table(spark, data_dir, name)).write.parquet(path)
+        values = spark.read.parquet(path).select(F.lit(source).alias("source"), F.col(id_col).alias("id"), *KNOWN_VALUES)
+        rows = values if rows is None else rows.unionByName(values)
+    return rows
+
+
 def _value_counts(before: DataFrame, now: DataFrame, segment: str, names: Sequence[str], kind: str, spec: FeatureSpec) -> DataFrame:
     """How often each value of each feature occurs per segment, before (b) and now (n)."""
     value = lambda name: present(name, name in spec.doubles)

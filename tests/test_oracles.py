@@ -13,7 +13,7 @@ CASES = [
     (profiling, "impute_median"), (profiling, "impute_mode"), (profiling, "impute_table"),
     (preparation, "split_info"), (preparation, "stratified_split"), (preparation, "class_weights"),
     (preparation, "standard_scale"), (preparation, "one_hot_encode"), (preparation, "assemble_features"),
-    (preparation, "unseen_categories"),
+    (preparation, "unseen_categories"), (preparation, "prepare_train_test_tables"),
     (runs, "model_status"), (runs, "run_history"), (runs, "compare_runs"), (runs, "best_run_per_model_type"),
     (requests, "dedupe_score_requests"), (requests, "request_delays_by_client"),
     (requests, "rejected_active_customers"),
