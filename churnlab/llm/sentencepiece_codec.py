@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import ahocorasick
@@ -31,7 +32,7 @@ from churnlab.llm.docs import slices
 
 SPACE = "▁"  # stands for a blank in pieces
 #: Words whose segmentation a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 
 
 class Vocabulary(NamedTuple):
@@ -69,20 +70,17 @@ class Merges:
     def __init__(self, pieces: list[tuple[str, int, float]]):
         self.rank = {piece.replace(SPACE, " "): score for piece, _, score in pieces}
         self.text = {i: piece.replace(SPACE, " ") for piece, i, _ in pieces}
-        self.halves: dict[str, tuple[str, str] | None] = {}
-        self.known: dict[tuple[int, int], bool] = {}
-
-    def last_merge(self, piece: str) -> tuple[str, str] | None:
-        """The two neighbours that a piece is made of; none for one character."""
-        if piece not in self.halves:
-            parts, last = list(piece), None
-            while len(parts) > 1:
-                joined = [self.rank.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-                at = joined.index(max(joined))
-                last = (parts[at], parts[at + 1])
-                parts[at : at + 2] = ["".join(last)]
-            self.halves[piece] = last
-        return self.halves[piece]
+        self.last_merge = cache(self._last_merge)
+
+    def _last_merge(self, piece: str) -> tuple[float, str, str]:
+        """The rank of a piece and the two neighbours it is made of; one character is there from the start."""
+        parts, last = list(piece), (np.inf, "", "")
+        while len(parts) > 1:
+            joined = [self.rank.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+            at = joined.index(max(joined))
+            last = (joined[at], parts[at], parts[at + 1])
+            parts[at : at + 2] = [last[1] + last[2]]
+        return last
 
     def apart(self, left: str, right: str) -> bool:
         """Whether merging leaves the two next to each other.
@@ -91,46 +89,55 @@ class Merges:
         neighbours at the seam must not have been due before it; of equal merges the
         one further left is due first.
         """
-        if left + right in self.rank:
+        rank, last_merge = self.rank, self.last_merge
+        (left_rank, _, inner_left), (right_rank, inner_right, _) = last_merge(left), last_merge(right)
+        if left + right in rank:
             return False
-        while True:
-            a, b = self.last_merge(left), self.last_merge(right)
-            if a is None and b is None:
-                return True
-            if b is None or (a is not None and self.rank[left] < self.rank[right]):
-                due, left = self.rank[left], a[1]
-                if self.rank.get(left + right, -np.inf) > due:
+        while left_rank < np.inf or right_rank < np.inf:
+            if left_rank < right_rank:
+                left = inner_left
+                if rank.get(left + right, -np.inf) > left_rank:
                     return False
+                left_rank, _, inner_left = last_merge(left)
             else:
-                due, right = self.rank[right], b[0]
-                if self.rank.get(left + right, -np.inf) >= due:
+                right = inner_right
+                if rank.get(left + right, -np.inf) >= right_rank:
                     return False
+                right_rank, inner_right, _ = last_merge(right)
+        return True
 
-    def follows(self, before: int, piece: int) -> bool:
-        """Whether a piece can come after another one, by their ids."""
-        pair = before, piece
-        if pair not in self.known:
-            self.known[pair] = self.apart(self.text[before], self.text[piece])
-        return self.known[pair]
+
+class Followers(dict[int, bool]):
+    """Whether each piece can come after a given one, found when first asked for."""
+
+    def __init__(self, merges: Merges, before: int):
+        self.merges, self.before = merges, before
+
+    def __missing__(self, piece: int) -> bool:
+        self[piece] = self.merges.apart(self.merges.text[self.before], self.merges.text[piece])
+        return self[piece]
 
 
 class Encoder:
     def __init__(self, vocabulary: Vocabulary):
-        self.merges = Merges(vocabulary.pieces) if vocabulary.ranked else None
         self.automaton = ahocorasick.Automaton()
         for piece, i, score in vocabulary.pieces:
             # Of ranked pieces only one can end each place, so they need no score.
             self.automaton.add_word(piece.replace(SPACE, " "), (len(piece), i, 0.0 if vocabulary.ranked else score))
         self.automaton.make_automaton()
+        ids = [i for _, i, _ in vocabulary.pieces]
+        self.all = dict.fromkeys(ids, True)  # what can follow a word's start or a character of no piece
+        merges = Merges(vocabulary.pieces)
+        self.followers = {i: Followers(merges, i) if vocabulary.ranked else self.all for i in ids}
         self.byte_ids = vocabulary.byte_ids
         self.missing = min(score for _, _, score in vocabulary.pieces) - 10.0
         self.characters = {piece.replace(SPACE, " ") for piece, _, _ in vocabulary.pieces if len(piece) == 1}
 
     def word(self, text: str) -> list[int]:
         """The best segmentation; a character without a piece costs more than any piece."""
-        merges, strange = self.merges, not self.characters.issuperset(text)
+        followers, strange = self.followers, not self.characters.issuperset(text)
         best = [0.0] + [-np.inf] * len(text)
-        size_of, piece_of = [1] * len(best), [-1] * len(best)  # the last piece up to each place
+        last_piece, next_pieces = [(1, -1)] * len(best), [self.all] * len(best)  # before and after each place
         settled = 0
 
         def settle(place: int) -> None:
@@ -139,24 +146,23 @@ class Encoder:
             while settled < place:
                 settled += 1
                 if text[settled - 1] not in self.characters and best[settled - 1] + self.missing > best[settled]:
-                    best[settled], size_of[settled], piece_of[settled] = best[settled - 1] + self.missing, 1, -1
+                    best[settled] = best[settled - 1] + self.missing
+                    last_piece[settled], next_pieces[settled] = (1, -1), self.all
 
         for last, (size, piece, score) in self.automaton.iter(text):
             if strange:
                 settle(last)
             end = last + 1
             total = best[end - size] + score
-            if total > best[end]:
-                before = piece_of[end - size]
-                if merges is None or before < 0 or merges.follows(before, piece):
-                    best[end], size_of[end], piece_of[end] = total, size, piece
+            if total > best[end] and next_pieces[end - size][piece]:
+                best[end], last_piece[end], next_pieces[end] = total, (size, piece), followers[piece]
         if strange:
             settle(len(text))
         at, out = len(text), []
         while at:
-            piece = piece_of[at]
+            size, piece = last_piece[at]
             out.extend([piece] if piece >= 0 else [self.byte_ids[b] for b in reversed(text[at - 1].encode())])
-            at -= size_of[at]
+            at -= size
         return out[::-1]
 
 
@@ -164,7 +170,7 @@ class Words(dict[str, bytes]):
     """The ids of each word as 32-bit numbers, found when a word is first asked for."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.encoder = Encoder(vocabulary)
+        self.vocabulary, self.encoder = vocabulary, Encoder(vocabulary)
         # Texts may also be cut after letters and digits, but for those that some piece joins to a sign.
         self.joined = {c for piece, _, _ in vocabulary.pieces for c in re.findall(rf"[^\W{SPACE}](?=\W)", piece)}
 
@@ -185,6 +191,16 @@ class Words(dict[str, bytes]):
         return b"".join(map(self.__getitem__, words))
 
 
+#: The words of the vocabulary that this process used last, for its next tasks.
+_latest: list[Words] = []
+
+
+def words_of(vocabulary: Vocabulary) -> Words:
+    if not _latest or _latest[0].vocabulary != vocabulary:
+        _latest[:] = [Words(vocabulary)]
+    return _latest[0]
+
+
 def _schema(df: DataFrame, column: str, kind: DataType) -> StructType:
     return StructType([*df.schema.fields, StructField(column, kind)])
 
@@ -198,7 +214,7 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     vocabulary = read_vocabulary(model_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = Words(vocabulary)
+        words = words_of(vocabulary)
         for batch in slices(batches, "text"):
             ids = [words.of(text or "") for text in batch.column("text").to_pylist()]
             ends = np.cumsum([0, *(len(i) // 4 for i in ids)])
