@@ -33,6 +33,10 @@ LEAST_DOCS = 3
 MOST_ROWS = 200_000
 #: Labelled ids that are sent to every task; more are joined by a shuffle.
 MOST_SENT = 2_000_000
+#: Share of the labelled documents from which a pair is common.
+COMMON = 1 / 200
+#: Bits that tell which word pairs to count, a power of two; every task gets them.
+MARKS = 1 << 26
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -122,51 +126,92 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(words[at].view(np.int64)), *counts], names(WORD_COUNTS))
 
 
-class Pairs(NamedTuple):
-    """Which pairs tell more than their words: from the words' hashes (sorted), documents
-    by class and log-odds against the share of toxic documents."""
+def _marked(marks: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Which pairs ``marks`` has a bit for."""
+    place = pairs & np.uint64(MARKS - 1)
+    return (marks[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
-    word: np.ndarray
-    docs0: np.ndarray
-    docs1: np.ndarray
-    lean: np.ndarray
-    share: float
-    least: float  # deviation that counts
 
-    def expected(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """The share of toxic documents among those with a pair, if its words add up."""
-        return 1 / (1 + np.exp(-(np.log(self.share / (1 - self.share)) + self.lean[a] + self.lean[b])))
+def _pair_counts(marks: np.ndarray | None = None):
+    """Counts by class of all pairs of a word and its predecessor, or of the marked ones."""
 
-    def places(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(self.word, words), len(self.word) - 1)
-        return at, self.word[at] == words
-
-    def counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Counts of the pairs that could deviate enough, given how many documents hold their words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words, bounds = _tokens(batch.column("body"))
             doc = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
-            place, known = self.places(words)
             at = _inner(words, bounds)
-            at = at[known[at] & known[at - 1]]
-            a, b = place[at - 1], place[at]
-            odds = self.expected(a, b)
-            odds = odds / (1 - odds)
-            enough = (np.minimum(self.docs1[a], self.docs1[b]) >= self.least**2 * odds) | (
-                np.minimum(self.docs0[a], self.docs0[b]) * odds >= self.least**2
-            )
-            at = at[enough]
-            one, counts = _by_class(_pair(words[at - 1], words[at]), doc[at], batch.column("toxic").to_numpy() == 1)
+            pair = _pair(words[at - 1], words[at])
+            if marks is not None:
+                chosen = _marked(marks, pair)
+                at, pair = at[chosen], pair[chosen]
+            one, counts = _by_class(pair, doc[at], batch.column("toxic").to_numpy() == 1)
             at = at[one]
             yield pa.record_batch([pa.array(words[at - 1].view(np.int64)), pa.array(words[at].view(np.int64)), *counts], names(PAIR_COUNTS))
 
-    def telling(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            before, word = (batch.column(c).to_numpy().view(np.uint64) for c in ("before", "word"))
-            docs0, docs1 = (batch.column(c).to_numpy() for c in ("docs0", "docs1"))
-            share, seen = self.expected(self.places(before)[0], self.places(word)[0]), docs0 + docs1
-            deviation = np.abs(docs1 - seen * share) / np.sqrt(seen * share * (1 - share))
-            yield batch.filter(pa.array((seen >= LEAST_DOCS) & (deviation > self.least)))
+    return run
+
+
+def _common_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Where the bits of common pairs are.  A pair that is in COMMON of all documents is in as
+    large a share of some batch, so each batch can drop what is rare in it."""
+    for batch in batches:
+        found = []
+        for part in slices(iter([batch])):
+            words, bounds = _tokens(part.column("body"))
+            at = _inner(words, bounds)
+            found.append(_pair(words[at - 1], words[at]))
+        pairs, times = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
+        yield _places(pairs[times >= COMMON * batch.num_rows])
+
+
+def _pair_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield _places(_pair(*(batch.column(c).to_numpy().view(np.uint64) for c in ("before", "word"))))
+
+
+def _places(pairs: np.ndarray) -> pa.RecordBatch:
+    """Places of the pairs' bits; Spark's bitmaps count from 1."""
+    return pa.record_batch([pa.array((pairs & np.uint64(MARKS - 1)).view(np.int64) + 1)], ["place"])
+
+
+def _marks(places: DataFrame) -> np.ndarray:
+    """A bit for each of the places.  There is a fixed number of bits: with very many pairs,
+    others share theirs and are counted in vain, but none is missed."""
+    bits = F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")
+    marks = np.zeros(MARKS // 8, np.uint8)
+    for r in places.groupBy(F.bitmap_bucket_number("place").alias("part")).agg(bits).toLocalIterator():
+        marks[(r.part - 1) * len(r.bits) : r.part * len(r.bits)] = np.frombuffer(r.bits, np.uint8)
+    return marks
+
+
+def _telling_pairs(marked: DataFrame, counts: DataFrame, n_docs: int, share: float, least: float) -> DataFrame:
+    """Pairs whose share of toxic documents differs from what their words suggest by more
+    than ``least`` deviations, with the counts of both words (b_ and w_).
+
+    Without enough toxic documents a pair can't be more toxic than its words by that
+    much.  So pairs are counted in toxic documents first, which are few.  Only those with
+    enough, and common ones, which may also be less toxic than their words, are counted in
+    all labelled documents.
+    """
+    base = share / (1 - share)
+    lean = F.log((F.col("docs1") + share) / (F.col("docs0") + 1 - share) / base)
+    first, second = (counts.select(*[F.col(c).alias(f"{side}_{c}") for c in ("word", "n0", "n1")], lean.alias(f"{side}_lean")) for side in "bw")
+    odds = base * F.exp(F.col("b_lean") + F.col("w_lean"))  # of a toxic document with the pair, if its words add up
+    enough = F.col("docs1") >= least**2 * F.col("odds")
+    seen = F.col("docs0") + F.col("docs1")
+
+    def counted(docs: DataFrame, marks: np.ndarray | None = None) -> DataFrame:
+        sums = [F.sum(c).alias(c) for c in CLASS_COUNTS]
+        pairs = docs.select("body", "toxic").mapInArrow(_pair_counts(marks), PAIR_COUNTS).groupBy("before", "word").agg(*sums)
+        known = pairs.join(first, pairs["before"] == first["b_word"]).join(second, pairs["word"] == second["w_word"])
+        return known.withColumn("odds", odds)
+
+    toxic = counted(marked.where("toxic = 1")).where(enough).select("before", "word")
+    places = toxic.mapInArrow(_pair_places, "place long").unionByName(marked.select("body").mapInArrow(_common_places, "place long"))
+    pairs = counted(marked, _marks(places)).where(enough | (seen >= COMMON * n_docs))
+    expected = F.col("odds") / (1 + F.col("odds"))
+    deviation = F.abs(F.col("docs1") - seen * expected) / F.sqrt(seen * expected * (1 - expected))
+    return pairs.where((seen >= LEAST_DOCS) & (deviation > least))
 
 
 def _followed(own: np.ndarray):
@@ -195,23 +240,21 @@ def _difference(model: Model, column: pa.Array) -> np.ndarray:
     return np.diff(sums) / np.maximum(np.diff(bounds), 1)
 
 
-def _with_pairs(model: Model, pairs: pd.DataFrame, words: pd.DataFrame, totals: tuple[int, int], mass: dict[int, tuple[float, float]]) -> Model:
+def _with_pairs(model: Model, pairs: pd.DataFrame, totals: tuple[int, int], mass: dict[int, tuple[float, float]]) -> Model:
     """The model with the ratios of words after a given one; ``mass`` has the words with probabilities of their own."""
     if not len(pairs):
         return model
-    before, word = (pairs[c].to_numpy(np.int64) for c in ("before", "word"))
-    words = words.set_index("word")
-    common = (words["n0"] + words["n1"]).loc[word].to_numpy(float) / sum(totals)
-    alone = np.array([mass.get(w, (p, p * np.exp(model.other))) for w, p in zip(word.view(np.uint64).tolist(), common)])
-    first, group = np.unique(before, return_inverse=True)
+    before, word = (pairs[c].to_numpy(np.int64).view(np.uint64) for c in ("before", "word"))
+    common = (pairs["w_n0"] + pairs["w_n1"]).to_numpy(float) / sum(totals)
+    alone = np.array([mass.get(w, (p, p * np.exp(model.other))) for w, p in zip(word.tolist(), common)])
+    first, row, group = np.unique(before, return_index=True, return_inverse=True)
     after, left = [], []
     for kind, n in enumerate(("n0", "n1")):
-        times = np.maximum(words[n].loc[first].to_numpy(float), 1)
+        times = np.maximum(pairs[f"b_{n}"].to_numpy(float)[row], 1)
         kept = np.maximum(pairs[n].to_numpy(float) - DISCOUNT, 0) / times[group]
         left.append(np.maximum(1 - np.bincount(group, kept), DISCOUNT / (times + 1)))
         after.append(kept + left[-1][group] * alone[:, kind])
-    keys = _pair(before.view(np.uint64), word.view(np.uint64))
-    return model._replace(pair=_ratios(keys, np.log(after[1] / after[0])), rest=_ratios(first.view(np.uint64), np.log(left[1] / left[0])))
+    return model._replace(pair=_ratios(_pair(before, word), np.log(after[1] / after[0])), rest=_ratios(first, np.log(left[1] / left[0])))
 
 
 def _calibrated(model: Model, x: np.ndarray, y: np.ndarray) -> Model:
@@ -262,15 +305,9 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS) -> Mod
     other = float(np.log(max(1e-9, 1 - mass[1].sum())) - np.log(max(1e-9, 1 - mass[0].sum())))
     model = Model(_ratios(word, np.log(mass[1] / mass[0])), other)
 
-    known = counts.where(seen >= LEAST_DOCS).toPandas()
-    if 0 < share < 1 and len(known):
-        known = known.iloc[np.argsort(known["word"].to_numpy(np.int64).view(np.uint64))]
-        hashes = known["word"].to_numpy(np.int64).view(np.uint64)
-        docs0, docs1 = (known[c].to_numpy(float) for c in ("docs0", "docs1"))
-        lean = np.log((docs1 + share) / (docs0 + 1 - share)) - np.log(share / (1 - share))
-        pairs = Pairs(hashes, docs0, docs1, lean, share, (2 * np.log(n0 + n1)) ** 0.5)
-        found = marked.select("body", "toxic").mapInArrow(pairs.counts, PAIR_COUNTS).groupBy("before", "word").agg(*sums)
-        model = _with_pairs(model, found.mapInArrow(pairs.telling, found.schema).toPandas(), known, (n0, n1), dict(zip(word.tolist(), zip(*mass))))
+    if 0 < share < 1:
+        pairs = _telling_pairs(marked, counts, total, share, (2 * np.log(n0 + n1)) ** 0.5).toPandas()
+        model = _with_pairs(model, pairs, (n0, n1), dict(zip(word.tolist(), zip(*mass))))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

@@ -1,7 +1,12 @@
 """Toxicity and quality models: accuracy on documents whose labels they never saw."""
 
+import math
 import os
+import random
+import re
+from collections import defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -53,6 +58,52 @@ def test_ordinary_words_can_make_a_toxic_expression(spark):
     assert [r.score > 0.5 for r in got.orderBy("row.doc_id").collect()] == [True, False, False]
 
 
+def test_marked_pairs(spark):
+    pairs = np.random.default_rng(3).integers(0, 2**63, 5000).astype(np.uint64)
+    places = spark.createDataFrame(toxicity._places(pairs[:2500]).to_pandas())
+    marked = toxicity._marked(toxicity._marks(places), pairs)
+    assert marked[:2500].all() and marked[2500:].sum() < 5
+
+
+def by_rule(texts, share, least):
+    """(before, word) -> counts of the pairs that tell more than their words, by plain loops."""
+    words, pairs = defaultdict(lambda: [set(), set()]), defaultdict(lambda: [set(), set()])
+    for i, (text, toxic) in enumerate(texts):
+        found = re.findall("[a-z]+", text.lower())
+        for word in found:
+            words[word][toxic].add(i)
+        for pair in zip(found, found[1:]):
+            pairs[pair][toxic].add(i)
+    lean = {w: math.log((len(d[1]) + share) / (len(d[0]) + 1 - share)) - math.log(share / (1 - share)) for w, d in words.items()}
+    out = {}
+    for pair, (ordinary, bad) in pairs.items():
+        odds = share / (1 - share) * math.exp(sum(lean[w] for w in pair))
+        seen, p = len(ordinary) + len(bad), odds / (1 + odds)
+        enough = len(bad) >= least**2 * odds or seen >= toxicity.COMMON * len(texts)
+        if enough and seen >= toxicity.LEAST_DOCS and abs(len(bad) - seen * p) > least * math.sqrt(seen * p * (1 - p)):
+            out[pair] = len(ordinary), len(bad)
+    return out
+
+
+def test_telling_pairs_by_plain_loops(spark):
+    # Made-up texts from a few words, in which "w1 w2" marks most of the toxic ones.
+    rng = random.Random(4)
+    texts = []
+    for i in range(1500):
+        toxic = int(rng.random() < 0.15)
+        words = [f"{a}{b}" for a, b in zip(rng.choices("abcdefgh", k=12), rng.choices("klmnopq", k=12))]
+        texts.append((" ".join(words + ["red", "kettle"] * (toxic and rng.random() < 0.9) + ["kettle", "red"] * (not toxic)), toxic))
+    marked = spark.createDataFrame([(bytearray(t.encode()), y) for t, y in texts], "body binary, toxic int")
+    sums = [F.sum(c).alias(c) for c in toxicity.CLASS_COUNTS]
+    counts = marked.mapInArrow(toxicity._word_counts, toxicity.WORD_COUNTS).groupBy("word").agg(*sums)
+    share = sum(y for _, y in texts) / len(texts)
+    got = {(r.before, r.word): (r.docs0, r.docs1) for r in toxicity._telling_pairs(marked, counts, len(texts), share, 3.0).collect()}
+    want = by_rule(texts, share, 3.0)
+    number = lambda word: int(toxicity._tokens(pa.array([word.encode()]))[0].view(np.int64)[0])
+    assert got == {(number(a), number(b)): n for (a, b), n in want.items()}
+    assert ("red", "kettle") in want
+
+
 def test_words_count_in_all_labelled_texts(spark):
     # Made-up texts; "grumble" marks 8 of 2,000, too few to be in a sample of 200.
     texts = [(i, "the cat sat on the mat " + ("grumble" if i % 250 == 0 else "and slept"), int(i % 10 == 0)) for i in range(2000)]
