@@ -24,7 +24,6 @@ SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\x0b\x0c\r"
 THRESHOLDS = 24
 MOST_CONDITIONS = 3
-MOST_RULES = 8
 
 
 class Condition(NamedTuple):
@@ -151,7 +150,8 @@ def learn_rules(labelled: DataFrame, features: list[str]) -> list[Rule]:
     """An ordered list of rules that reject, from rows with the features and ``bad`` (0 or 1).
 
     A third of the rows prunes what the others grow.  Rules are added while they
-    reject more bad than good documents there.
+    reject more bad than good documents there; each takes the rows it covers away,
+    so the list ends.
     """
     quantiles = [F.percentile_approx(f, [i / THRESHOLDS for i in range(1, THRESHOLDS)], 1000).alias(f) for f in features]
     bad_quantiles = [F.percentile_approx(F.when(F.col("bad") == 1, F.col(f)), [0.05, 0.25, 0.5, 0.75, 0.95], 1000).alias(f"bad_{f}") for f in features]
@@ -160,7 +160,7 @@ def learn_rules(labelled: DataFrame, features: list[str]) -> list[Rule]:
     pruning = F.pmod(F.xxhash64("row_key", F.lit("prune")), F.lit(3)) == 0
     rules: list[Rule] = []
     left = labelled
-    while len(rules) < MOST_RULES:
+    while True:
         rule: Rule = []
         growing = left.where(~pruning)
         while len(rule) < MOST_CONDITIONS and (condition := _best_condition(growing, limits)):
