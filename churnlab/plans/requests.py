@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlab.functions.columns import computed_once, failing_fields, spread_if_narrow
+from churnlab.functions.columns import computed_once, failing_fields, spread
 from churnlab.functions.ordered import exact_quantile_values, join_on
 from churnlab.sources.payloads import accept_repeated_keys
 from churnlab.sources import payloads
@@ -23,7 +23,7 @@ def dedupe_requests(requests: DataFrame) -> DataFrame:
 def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     accept_repeated_keys(spark)
     raw = read_table(spark, data_dir, SCORE_REQUESTS)
-    return spread_if_narrow(dedupe_requests(raw), source=raw)
+    return spread(dedupe_requests(raw), source=raw)
 
 
 def dedupe_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlab.functions.columns import computed_once, spread_if_narrow
+from churnlab.functions.columns import computed_once, spread
 from churnlab.spec import CHURN, FeatureSpec
 
 # Field texts read as missing (besides the empty field), as common CSV readers
@@ -105,7 +105,7 @@ def classify_lines(lines: DataFrame, spec: FeatureSpec = CHURN) -> DataFrame:
     """Every line with ``kind`` ('header', 'skipped', 'row' or 'quarantined'),
     ``reason`` and ``field`` for quarantined lines, and the typed columns."""
     # Split each line once; later expressions read the array column.
-    split = with_headers(spread_if_narrow(lines)).select(
+    split = with_headers(spread(lines)).select(
         "file_name", "line_no", "line", "header", "names",
         _without_cr(F.col("line")).alias("_text"),
     ).withColumn("_fields", split_fields(F.col("_text"))).withColumn(
@@ -173,7 +173,7 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     (trimmed) is an integer, else 'double' when every one is a decimal number,
     else 'string' (also when nothing is present)."""
     text = _without_cr(F.col("line"))
-    joined = with_headers(spread_if_narrow(lines)).where(F.col("line_no") > 1)
+    joined = with_headers(spread(lines)).where(F.col("line_no") > 1)
     data = joined.where(~((F.trim(text) == "") | (text == F.col("header"))))
     fields = split_fields(text)
     data = data.where(F.size(fields) == F.size("names"))
