@@ -19,3 +19,9 @@ def test_stages_pass_on_documents(spark):
     assert decontaminate.contaminated(docs, read_table(spark, folder, "benchmark")).count() == 0
     ids = corpus_pipeline.encode(spark, docs, folder)
     assert ids.where("round_trip").count() == docs.count()
+
+
+def test_texts_are_decoded_in_tasks_of_their_own(spark, capsys):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    corpus_pipeline.encode(spark, read_table(spark, folder, "documents").limit(5), folder).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
