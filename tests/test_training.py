@@ -199,3 +199,11 @@ def test_depth_beyond_the_largest_is_an_error(spark, depth, expected):
     else:
         with pytest.raises(ChurnError, match="max_depth"):
             train.build_classifier(config, {0: 5, 1: 5}, False)
+
+
+def test_shallow_forests_hold_no_node_for_each_row_and_tree(spark):
+    def keeps_nodes(**overrides):
+        return train.build_classifier(train.parse_config("random_forest", overrides), {0: 8, 1: 2}, False).getCacheNodeIds()
+
+    assert not keeps_nodes(n_estimators=300, max_depth=5)
+    assert keeps_nodes() and keeps_nodes(max_depth=20)
