@@ -59,6 +59,14 @@ def test_forests_depend_on_rows_and_seed_alone(spark, rows, tmp_path):
     assert scores(PipelineModel.load(str(tmp_path / "model")), rows) == first
 
 
+def test_small_and_large_forests_score_alike(rows, monkeypatch):
+    monkeypatch.setattr(forest, "ROWS_IN_ONE_TASK", 300)
+    model = fitted(rows, n_estimators=5)
+    small = scores(model, rows)
+    monkeypatch.setattr(forest, "SMALL_FOREST_BYTES", 0)
+    assert scores(model, rows) == small and len(small) == 1500
+
+
 def test_rows_are_drawn_as_often_as_asked():
     ids = np.arange(200_000, dtype=np.uint64) * np.uint64(977)
     estimator = train.build_classifier(train.parse_config("random_forest", {"max_samples": 0.5}), {0: 5, 1: 5}, False)
