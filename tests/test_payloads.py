@@ -113,3 +113,13 @@ def test_text_must_be_exactly_one_json_value(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "i int, p string")
     got = df.select("i", F.to_json(payloads.parsed(F.col("p"))).alias("v")).orderBy("i").collect()
     assert [r.v for r in got] == ['{"a":1}', '[{"a":1},2]', '{"a":2}', *[None] * 6]
+
+
+def test_text_with_control_characters_is_one_value_too(spark):
+    from churnlab.sources import payloads
+
+    # Made-up payloads: the first three are valid JSON.
+    texts = ['{"a":"\\u0001"}', '"\\u0001"', '["\\u0001"]', '1,"\\u0001"', '1,"\\u0001"]', '[1],"\\u0001"], 2', '"\u0001"']
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, p string")
+    got = df.select("i", payloads.parsed(F.col("p")).isNotNull().alias("ok")).orderBy("i").collect()
+    assert [r.ok for r in got] == [True] * 3 + [False] * 4

@@ -127,3 +127,14 @@ def test_split_sizes_are_exact_and_proportional(counts, test_size):
     for c, k in counts.items():
         assert 0 <= s.train[c] <= k
         assert abs(s.train[c] - k * s.n_train / n) < 1
+
+
+def test_split_needs_no_join_and_divides_repeated_ids_exactly(spark):
+    rows = [(i // 4, int(i % 4 == 0)) for i in range(400)] + [(7, None)]
+    df = spark.createDataFrame(rows, "record_id long, churn long")
+    spec = FeatureSpec("record_id", (), (), (), "churn", ())
+    sizes = split.split_sizes(split.class_counts(df, spec), 0.25)
+    out = split.assign_split(df, sizes, 42, spec)
+    assert "Join" not in out._jdf.queryExecution().optimizedPlan().toString()
+    got = {(r["churn"], r["split"]): r["count"] for r in out.groupBy("churn", "split").count().collect()}
+    assert got == {(c, side): n for c in (0, 1) for side, n in (("train", sizes.train[c]), ("test", sizes.test(c)))}
