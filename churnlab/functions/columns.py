ingest_training_csv: count export lines and headers in one pass

Symptom: ingest_training_csv went through the stored export lines four times before it wrote a row: to count them, to count the headers, to read the headers and to parse.
Evidence: on 1,518,927 lines, 7,565,656 rows were read, 1,489,516 of them from the written table.
Fix: one pass over the line numbers counts both lines and headers, and headers are read before lines are spread over more tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1342 -> 609 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 11.36 -> 3.63 GB, longest task 38 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7604 -> 2707 s, shuffle 3.75 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 33.21 -> 21.98 GB, longest task 54 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1423 -> 600 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 11.36 -> 3.63 GB, longest task 44 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -52,16 +52,17 @@ def computed_once(df):
 ROWS_PER_TASK = 500_000
 
 
-def spread(df, source=None):
+def spread(df, source=None, n_rows=None):
     """``df`` in as many partitions as its work needs: one for each core at least, and
     one for every ``ROWS_PER_TASK`` rows of its source (``df`` itself unless given).
 
     Parquet packs many millions of short rows into one partition of the usual size,
     which then are one task's work, and one block when they are persisted.  Counting a
-    stored table reads no column.
+    stored table reads no column; ``n_rows`` is the number where it is known already.
     """
     src = df if source is None else source
-    target = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(src.count() / ROWS_PER_TASK))
+    n_rows = src.count() if n_rows is None else n_rows
+    target = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK))
     if src.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df

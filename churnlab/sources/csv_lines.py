@@ -77,12 +77,13 @@ def with_headers(lines: DataFrame) -> DataFrame:
 
     The header table has one row per file.  It is broadcast when its row count
     is checked to be small; otherwise the join shuffles and adaptive execution
-    splits the partition of a file that holds a large share of all lines.
+    splits the partition of a file that holds a large share of all lines.  One
+    pass over the line numbers counts both the lines, to spread them, and the headers.
     """
+    n_lines, n_headers = lines.agg(F.count(F.lit(1)), F.count_if(F.col("line_no") == 1)).first()
     hdr = headers(lines)
-    n_files = hdr.count()
-    side = F.broadcast(hdr) if n_files <= MAX_BROADCAST_HEADERS else hdr
-    return lines.join(side, "file_name", "left")
+    side = F.broadcast(hdr) if n_headers <= MAX_BROADCAST_HEADERS else hdr
+    return spread(lines, n_rows=n_lines).join(side, "file_name", "left")
 
 
 def _parse(raw: Column, kind: str) -> tuple[Column, Column]:
@@ -105,7 +106,7 @@ def classify_lines(lines: DataFrame, spec: FeatureSpec = CHURN) -> DataFrame:
     """Every line with ``kind`` ('header', 'skipped', 'row' or 'quarantined'),
     ``reason`` and ``field`` for quarantined lines, and the typed columns."""
     # Split each line once; later expressions read the array column.
-    split = with_headers(spread(lines)).select(
+    split = with_headers(lines).select(
         "file_name", "line_no", "line", "header", "names",
         _without_cr(F.col("line")).alias("_text"),
     ).withColumn("_fields", split_fields(F.col("_text"))).withColumn(
@@ -173,7 +174,7 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     (trimmed) is an integer, else 'double' when every one is a decimal number,
     else 'string' (also when nothing is present)."""
     text = _without_cr(F.col("line"))
-    joined = with_headers(spread(lines)).where(F.col("line_no") > 1)
+    joined = with_headers(lines).where(F.col("line_no") > 1)
     data = joined.where(~((F.trim(text) == "") | (text == F.col("header"))))
     fields = split_fields(text)
     data = data.where(F.size(fields) == F.size("names"))

@@ -88,3 +88,16 @@ def test_file_without_header_goes_to_quarantine(spark):
     assert [(r.line_no, r.reason, r.field) for r in bad] == [(2, "no_header", None), (3, "no_header", None)]
     report = C.file_report(classified).where("file_name = 'c.csv'").first()
     assert tuple(report) == ("c.csv", None, 3, 1, 0, 2)
+
+
+def test_lines_and_headers_are_counted_in_one_pass(spark):
+    def jobs(name, work):
+        spark.sparkContext.setJobGroup(name, name)
+        try:
+            work()
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    lines = lines_frame(spark, LINES)
+    assert jobs("classify export lines", lambda: C.classify_lines(lines)) == jobs("count export lines", lines.count)
