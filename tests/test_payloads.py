@@ -123,3 +123,16 @@ def test_text_with_control_characters_is_one_value_too(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "i int, p string")
     got = df.select("i", payloads.parsed(F.col("p")).isNotNull().alias("ok")).orderBy("i").collect()
     assert [r.ok for r in got] == [True] * 3 + [False] * 4
+
+
+def test_row_outcome_parses_and_checks_a_payload_once(hand_made):
+    from churnlab.sources import payloads
+
+    def steps(df):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        return plan.count("parseJson"), plan.count("schemaOfVariant")
+
+    parsed_once, _ = steps(hand_made.select(payloads.parsed(hand_made["payload"])))
+    maps = payloads.with_record_maps(hand_made)
+    _, checked_once = steps(maps.select(F.filter("_items", lambda r: F.size(payloads.check_record(r)["errors"]) > 0)))
+    assert steps(payloads.with_row_outcome(hand_made)) == (parsed_once, checked_once)
