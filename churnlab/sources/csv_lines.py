csv_quarantine: read each field of an export line once

Symptom: csv_quarantine took 2,867 JVM seconds a GB to find the unreadable lines, nearly all of it in parsing fields.
Evidence: in the plan every number was trimmed, matched and cast again wherever its value or failure was needed, partly in expressions that Spark interprets, and the columns' positions in the header were looked up anew for each line.
Fix: field text, typed value and first failure are computed one after the other, positions are found once per file, and generated code is kept short enough for the JVM to compile.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 824 -> 400 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5295 -> 1518 s, shuffle 3.75 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 2.77 -> 2.77 GB, longest task 43 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1079 -> 389 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 41 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.functions.columns import computed_once, spread
+from churnlab.sources.payloads import compile_checks
 from churnlab.spec import CHURN, FeatureSpec
 
 # Field texts read as missing (besides the empty field), as common CSV readers
@@ -63,16 +64,16 @@ def is_null_field(f: Column) -> Column:
     return (f == "") | f.isin(*NULL_TOKENS)
 
 
-def headers(lines: DataFrame) -> DataFrame:
-    """One row per file: header text (no byte-order mark or carriage return)
-    and its column names."""
+def headers(lines: DataFrame, spec: FeatureSpec = CHURN) -> DataFrame:
+    """One row per file: header text (no byte-order mark or carriage return),
+    its column names, and where the target columns stand among them (0: nowhere)."""
     text = F.regexp_replace(_without_cr(F.col("line")), "^﻿", "")
     return lines.where(F.col("line_no") == 1).select(
         "file_name", text.alias("header"), split_fields(text).alias("names")
-    )
+    ).withColumn("positions", F.array(*[F.array_position("names", F.lit(c)).cast("int") for c in target_columns(spec)]))
 
 
-def with_headers(lines: DataFrame) -> DataFrame:
+def with_headers(lines: DataFrame, spec: FeatureSpec = CHURN) -> DataFrame:
     """Every line joined with its file's header, null where the file has no line 1.
 
     The header table has one row per file.  It is broadcast when its row count
@@ -81,70 +82,68 @@ def with_headers(lines: DataFrame) -> DataFrame:
     pass over the line numbers counts both the lines, to spread them, and the headers.
     """
     n_lines, n_headers = lines.agg(F.count(F.lit(1)), F.count_if(F.col("line_no") == 1)).first()
-    hdr = headers(lines)
+    hdr = headers(lines, spec)
     side = F.broadcast(hdr) if n_headers <= MAX_BROADCAST_HEADERS else hdr
     return spread(lines, n_rows=n_lines).join(side, "file_name", "left")
 
 
-def _parse(raw: Column, kind: str) -> tuple[Column, Column]:
-    """(typed value, parse failed) of one field text; null tokens give null."""
+def _present(raw: Column, kind: str) -> Column:
+    """The text of one field, trimmed for numbers, or null where it is missing."""
+    text = raw if kind == "string" else F.trim(raw)
+    return F.when(~is_null_field(text), text)
+
+
+def _typed(text: Column, kind: str) -> Column:
+    """The value of a field text that is present, or null where it cannot be read."""
     if kind == "string":
-        value = F.when(~is_null_field(raw), raw)
-        return value, F.lit(False)
-    t = F.trim(raw)
-    present = raw.isNotNull() & ~is_null_field(t)
+        return text
     if kind == "integer":
-        ok = F.regexp_like(t, F.lit(INTEGRAL_TEXT))
-        value = F.when(present & ok, t.try_cast("decimal(38,0)").try_cast("bigint"))
-    else:
-        ok = F.regexp_like(t, F.lit(DECIMAL_TEXT))
-        value = F.when(present & ok, t.try_cast("double"))
-    return value, present & value.isNull()
+        return F.when(F.regexp_like(text, F.lit(INTEGRAL_TEXT)), text.try_cast("decimal(38,0)").try_cast("bigint"))
+    return F.when(F.regexp_like(text, F.lit(DECIMAL_TEXT)), text.try_cast("double"))
 
 
 def classify_lines(lines: DataFrame, spec: FeatureSpec = CHURN) -> DataFrame:
     """Every line with ``kind`` ('header', 'skipped', 'row' or 'quarantined'),
-    ``reason`` and ``field`` for quarantined lines, and the typed columns."""
-    # Split each line once; later expressions read the array column.
-    split = with_headers(lines).select(
-        "file_name", "line_no", "line", "header", "names",
-        _without_cr(F.col("line")).alias("_text"),
-    ).withColumn("_fields", split_fields(F.col("_text"))).withColumn(
-        "_pos", F.array(*[F.array_position(F.col("names"), F.lit(c)).cast("int") for c in target_columns(spec)])
+    ``reason`` and ``field`` for quarantined lines, and the typed columns.
+
+    Fields are read in stages (split line, field text, typed value, first failure),
+    each its own projection, so that every intermediate is computed once per line.
+    """
+    compile_checks(lines.sparkSession)
+    columns = target_columns(spec)
+    keep = ("file_name", "line_no", "line", "header")
+    split = with_headers(lines, spec).select(
+        *keep, "positions", F.size("names").alias("_n_names"), _without_cr(F.col("line")).alias("_text"),
+    ).withColumn("_fields", split_fields(F.col("_text")))
+    position = {c: F.col("positions")[i] for i, c in enumerate(columns)}
+    raw = {c: F.when(position[c] > 0, F.try_element_at(F.col("_fields"), position[c])) for c in columns}
+    texts = split.select(
+        *keep, "positions", "_n_names", "_text", (F.size("_fields") == F.col("_n_names")).alias("_count_ok"),
+        *[_present(raw[c], column_kind(c, spec)).alias(f"_text_{c}") for c in columns],
     )
-    count_ok = F.size("_fields") == F.size("names")
-    typed, failed = {}, {}
-    for i, c in enumerate(target_columns(spec)):
-        pos = F.col("_pos")[i]
-        raw = F.when(pos > 0, F.try_element_at(F.col("_fields"), pos))
-        typed[c], failed[c] = _parse(raw, column_kind(c, spec))
-    # First failing column in the file's header order.
-    failing = F.array_compact(F.array(*[
-        F.when(failed[c], F.struct(F.col("_pos")[i].alias("p"), F.lit(c).alias("name")))
-        for i, c in enumerate(target_columns(spec))
-    ]))
-    first_bad = F.array_min(failing)["name"]
+    typed = texts.select("*", *[_typed(F.col(f"_text_{c}"), column_kind(c, spec)).alias(c) for c in columns])
+    # First failing column in the file's header order; ``least`` passes over nulls.
+    first_bad = F.least(*[
+        F.when(F.col(f"_text_{c}").isNotNull() & F.col(c).isNull(), F.struct(position[c].alias("p"), F.lit(c).alias("name")))
+        for c in columns
+    ])["name"]
     text = F.col("_text")
     skipped = (F.trim(text) == "") | (text == F.col("header"))
     kind = (
         F.when(F.col("line_no") == 1, F.lit("header"))
         .when(skipped, F.lit("skipped"))
-        .when(F.col("names").isNull(), F.lit("quarantined"))
-        .when(~count_ok, F.lit("quarantined"))
-        .when(first_bad.isNotNull(), F.lit("quarantined"))
+        .when(F.col("_n_names").isNull(), F.lit("quarantined"))
+        .when(~F.col("_count_ok"), F.lit("quarantined"))
+        .when(F.col("_first_bad").isNotNull(), F.lit("quarantined"))
         .otherwise(F.lit("row"))
     )
-    staged = split.select(
-        "file_name", "line_no", "line", "header", "names", kind.alias("kind"),
-        count_ok.alias("_count_ok"), first_bad.alias("_first_bad"),
-        *[typed[c].alias(c) for c in target_columns(spec)],
-    )
+    staged = typed.withColumn("_first_bad", first_bad).withColumn("kind", kind)
     reason = F.when(F.col("kind") == "quarantined",
-                    F.when(F.col("names").isNull(), F.lit("no_header")).when(~F.col("_count_ok"), F.lit("field_count")).otherwise(F.lit("bad_value")))
+                    F.when(F.col("_n_names").isNull(), F.lit("no_header")).when(~F.col("_count_ok"), F.lit("field_count")).otherwise(F.lit("bad_value")))
     return computed_once(staged.select(
-        "file_name", "line_no", "line", "header", "names", "kind", reason.alias("reason"),
+        *keep, "kind", reason.alias("reason"),
         F.when(reason == "bad_value", F.col("_first_bad")).alias("field"),
-        *target_columns(spec),
+        *columns,
     ))
 
 

@@ -101,3 +101,25 @@ def test_lines_and_headers_are_counted_in_one_pass(spark):
 
     lines = lines_frame(spark, LINES)
     assert jobs("classify export lines", lambda: C.classify_lines(lines)) == jobs("count export lines", lines.count)
+
+
+def test_each_number_is_read_once(spark):
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        plan = C.classify_lines(lines_frame(spark, LINES))._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert plan.count("RLIKE") == sum(C.column_kind(c) != "string" for c in C.target_columns())
+
+
+def test_missing_lines_and_repeated_headers(spark):
+    # Made-up export: a null line, a header that comes twice and a null file name.
+    header = "churn,monthly_fee,region"
+    rows = [("a.csv", 1, header), ("a.csv", 1, header), ("a.csv", 2, None), ("a.csv", 3, "1,2.5,asia"),
+            ("a.csv", 4, "x,y,asia"), ("a.csv", None, "0,1,"), (None, 1, header), (None, 2, "1,1,asia")]
+    classified = C.classify_lines(spark.createDataFrame(rows, "file_name string, line_no long, line string"))
+    typed = C.typed_rows(classified).select("file_name", "line_no", "churn", "monthly_fee", "region").collect()
+    assert sorted(map(tuple, typed), key=str) == sorted(
+        2 * [("a.csv", 2, None, None, None), ("a.csv", 3, 1, 2.5, "asia"), ("a.csv", None, 0, 1.0, None)], key=str)
+    assert sorted(map(tuple, C.quarantine(classified).collect()), key=str) == sorted(
+        2 * [("a.csv", 4, "bad_value", "churn", "x,y,asia")] + [(None, 2, "no_header", None, "1,1,asia")], key=str)
